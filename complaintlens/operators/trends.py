@@ -11,13 +11,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-ALL = Window.partitionBy()
+
 
 
 def category_share(df: DataFrame, by: str = "category") -> DataFrame:
     """Count and share of all rows per value of ``by``."""
     g = df.groupBy(by).agg(F.count(F.lit(1)).alias("n"))
-    return g.withColumn("share", F.col("n") / F.sum("n").over(ALL))
+    return g.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
 def volume_over_time(df: DataFrame, period: Sequence[str], by: Sequence[str] = ("category",)) -> DataFrame:
