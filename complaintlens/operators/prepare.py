@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from complaintlens.functions import (
@@ -72,13 +72,37 @@ def with_category(df: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def select_in_scope(raw: DataFrame, rules: Rules) -> DataFrame:
+def scope_predicate(
+    rules: Rules, categories: Sequence[str] | None = None, companies: Sequence[str] | None = None
+) -> Column:
+    """A predicate on the *raw* fields implied by the scope (and optional category / company filters).
+
+    It names only values that are not missing-value tokens, so it means the same before and
+    after token nulling, and Spark can push it into the Parquet scan (``PushedFilters``) to
+    skip row groups.
+    """
+    na = set(rules.na_tokens)
+    products = [c for c, v in rules.categories.items() if c not in na and (categories is None or v in categories)]
+    pred = F.col("product").isin(products)
+    if companies is not None:
+        pred = pred & F.col("company").isin([c for c in companies if c not in na])
+    return pred
+
+
+def select_in_scope(
+    raw: DataFrame, rules: Rules, categories: Sequence[str] | None = None, companies: Sequence[str] | None = None
+) -> DataFrame:
     """The subset table: in-scope rows with all 16 export fields (as text) and ``category``.
 
     Missing-value tokens become null first; repeated rows are kept as often as they occur.
+    ``categories`` and ``companies`` narrow the rows further.
     """
-    df = with_category(null_na_tokens(raw.select(*EXPORT_COLUMNS), rules), rules)
-    return df.where(F.col("category").isNotNull())
+    narrowed = raw.select(*EXPORT_COLUMNS).where(scope_predicate(rules, categories, companies))
+    df = with_category(null_na_tokens(narrowed, rules), rules)
+    cond = F.col("category").isNotNull()
+    if categories is not None:
+        cond = cond & F.col("category").isin(list(categories))
+    return df.where(cond)
 
 
 def enrich(df: DataFrame) -> DataFrame:
@@ -106,9 +130,11 @@ def enrich(df: DataFrame) -> DataFrame:
     )
 
 
-def scoped(raw: DataFrame, rules: Rules) -> DataFrame:
+def scoped(
+    raw: DataFrame, rules: Rules, categories: Sequence[str] | None = None, companies: Sequence[str] | None = None
+) -> DataFrame:
     """In-scope rows with every derived column (``select_in_scope`` then ``enrich``)."""
-    return enrich(select_in_scope(raw, rules))
+    return enrich(select_in_scope(raw, rules, categories, companies))
 
 
 def build_clean(subset: DataFrame) -> DataFrame:

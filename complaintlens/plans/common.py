@@ -33,10 +33,19 @@ def subset_of(spark: SparkSession, data_dir: str, table: str = "complaints") ->
     return select_in_scope(export_of(spark, data_dir, table), rules_of(spark, data_dir))
 
 
-def scoped_of(spark: SparkSession, data_dir: str, table: str = "complaints") -> tuple[DataFrame, Rules]:
-    """In-scope rows with every derived column, and the rules used."""
+def scoped_of(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = "complaints",
+    categories: list[str] | None = None,
+    companies: list[str] | None = None,
+) -> tuple[DataFrame, Rules]:
+    """In-scope rows with every derived column, and the rules used.
+
+    ``categories`` / ``companies`` narrow the rows at the scan (as pushed-down filters).
+    """
     rules = rules_of(spark, data_dir)
-    return scoped(export_of(spark, data_dir, table), rules), rules
+    return scoped(export_of(spark, data_dir, table), rules, categories, companies), rules
 
 
 def _duck_na(c: str) -> str:

@@ -24,8 +24,8 @@ def with_outcomes(df: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, rules = scoped_of(spark, data_dir)
+def _rows(spark: SparkSession, data_dir: str, categories: list[str] | None = None) -> DataFrame:
+    rows, rules = scoped_of(spark, data_dir, categories=categories)
     return with_outcomes(rows, rules)
 
 
@@ -69,8 +69,7 @@ rr AS (SELECT category, CASE WHEN company_response IS NULL THEN NULL
 
 def outcome_mix_by_bureau(spark: SparkSession, data_dir: str, category: str = "Credit reporting") -> DataFrame:
     """Within one category, the three-way outcome mix of each credit bureau."""
-    rows = _rows(spark, data_dir).where(F.col("category") == category)
-    m = oc.outcome_mix(rows, ["bureau"], "outcome3")
+    m = oc.outcome_mix(_rows(spark, data_dir, [category]), ["bureau"], "outcome3")
     return m.select("bureau", "outcome3", F.col("n").cast("bigint"), "share")
 
 
@@ -126,7 +125,7 @@ def templated_outcome_rows(rows: DataFrame, category: str = "Credit reporting")
 
 def templated_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credit reporting narratives flagged templated or unique, with three- and four-way outcomes."""
-    return templated_outcome_rows(_rows(spark, data_dir))
+    return templated_outcome_rows(_rows(spark, data_dir, ["Credit reporting"]))
 
 
 TEMPLATED_ROWS_CTE = """,
@@ -143,7 +142,7 @@ TEMPLATED_OUTCOMES_SQL = SCOPED_SQL + TEMPLATED_ROWS_CTE + "SELECT * FROM t\n"
 
 def outcome_mix_by_templated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three-way outcome mix of templated against unique credit reporting narratives."""
-    m = oc.outcome_mix(templated_outcome_rows(_rows(spark, data_dir)), ["group_label"], "outcome3")
+    m = oc.outcome_mix(templated_outcome_rows(_rows(spark, data_dir, ["Credit reporting"])), ["group_label"], "outcome3")
     return m.select("group_label", "outcome3", F.col("n").cast("bigint"), "share")
 
 

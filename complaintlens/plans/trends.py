@@ -9,7 +9,7 @@ from complaintlens.functions import map_code
 from complaintlens.operators import duplicates as dup
 from complaintlens.operators import trends as tr
 from complaintlens.operators.prepare import apply_filters
-from complaintlens.plans.common import SCOPED_SQL, scoped_of, subset_of
+from complaintlens.plans.common import SCOPED_SQL, rules_of, scoped_of, subset_of
 
 CATEGORY_COLUMNS = {
     "Credit reporting": "credit_reporting",
@@ -104,9 +104,9 @@ def year_month_matrix(
     spark: SparkSession, data_dir: str, category: str = "Credit reporting", years: tuple[int, int] = (2012, 2026)
 ) -> DataFrame:
     """One category's complaints as a year x month grid; every year shown, empty months null."""
-    rows, _ = scoped_of(spark, data_dir)
+    rows, _ = scoped_of(spark, data_dir, categories=[category])
     cols = ["year", "m01", "m02", "m03", "m04", "m05", "m06", "m07", "m08", "m09", "m10", "m11", "m12"]
-    m = tr.year_month_matrix(spark, rows.where(F.col("category") == category), years)
+    m = tr.year_month_matrix(spark, rows, years)
     return m.select("year", *[F.col(c).cast("bigint") for c in cols[1:]])
 
 
@@ -155,7 +155,8 @@ def bureau_volume_trend(
     spark: SparkSession, data_dir: str, category: str = "Credit reporting", years: tuple[int, int] = (2018, 2025)
 ) -> DataFrame:
     """Yearly complaints of each credit bureau within one category, with share of the year."""
-    rows, rules = scoped_of(spark, data_dir)
+    rules = rules_of(spark, data_dir)
+    rows, _ = scoped_of(spark, data_dir, categories=[category], companies=list(rules.bureaus))
     f = apply_filters(rows, [category], years, list(rules.bureaus)).withColumn(
         "bureau", map_code("company", rules.bureaus)
     )
