@@ -49,3 +49,25 @@ def test_headers_must_name_a_product(spark):
         standardize_columns(df)
     ok = standardize_columns(spark.createDataFrame([("1", "m")], "`COMPLAINT-ID` string, `product ` string"))
     assert "complaint_id" in ok.columns and "product" in ok.columns and "narrative" in ok.columns
+
+
+def test_csv_copy_gives_same_subset(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from complaintlens.operators.prepare import select_in_scope
+    from complaintlens.plans.common import export_of, rules_of
+
+    d = f"{data_root}/odd"
+    rules = rules_of(spark, d)
+    raw = export_of(spark, d)
+    out = str(tmp_path / "csv")
+    write_export_csv(raw, out)
+    back = read_raw_csv(spark, out)
+    # Every field comes back unchanged; a null may come back as an empty string.
+    same = [F.coalesce(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS]
+    assert sorted(map(str, back.select(*same).collect())) == sorted(map(str, raw.select(*same).collect()))
+    a = sorted(map(str, select_in_scope(back, rules).collect()))
+    b = sorted(map(str, select_in_scope(raw, rules).collect()))
+    assert a == b
+    audit = line_audit(spark, out).first()
+    assert audit.records == raw.count()
