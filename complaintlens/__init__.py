@@ -11,3 +11,22 @@ The package is organised by role:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value when Spark sends them to Python workers.
+
+    A few operators run NumPy code on executors (per-partition gradient sums, local
+    heavy-hitter candidates, per-series STL). Pickling by value lets those tasks run even
+    where the package is not installed on the workers.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +43,23 @@ def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075, min_partition_r
         return keyed.select(text, F.lit(0).cast("bigint").alias("est_count")).limit(0)
 
     def local(batches):
-        counts: dict[bytes, int] = {}
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        tables = []
         rows = 0
-        for pdf in batches:
-            rows += len(pdf)
-            for k, c in pd.Series(pdf["_k"].map(bytes)).value_counts().items():
-                counts[k] = counts.get(k, 0) + int(c)
+        for batch in batches:
+            rows += batch.num_rows
+            vc = pc.value_counts(batch.column("_k"))
+            tables.append(pa.table({"_k": vc.field("values"), "n": vc.field("counts")}))
+        if not tables:
+            return
+        per_key = pa.concat_tables(tables).group_by("_k").aggregate([("n", "sum")])
         cut = phi * max(rows, min_partition_rows)
-        keep = [k for k, c in counts.items() if c >= cut]
-        yield pd.DataFrame({"_k": keep})
+        keep = per_key.filter(pc.greater_equal(per_key.column("n_sum"), cut)).column("_k")
+        yield pa.RecordBatch.from_arrays([keep.combine_chunks()], names=["_k"])
 
-    candidates = keyed.select("_k").mapInPandas(local, "_k binary").distinct()
+    candidates = keyed.select("_k").mapInArrow(local, "_k binary").distinct()
     counted = (
         keyed.join(F.broadcast(candidates), "_k", "left_semi")
         .groupBy("_k")

@@ -24,10 +24,25 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from complaintlens.sources.tables import materialize
 
-def train_logistic(features: DataFrame, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-9) -> LogisticRegressionModel:
+
+ROWS_PER_PARTITION = 50_000
+
+
+def training_partitions(spark: SparkSession, n: int) -> int:
+    """Partitions for a bounded training set: about 50,000 rows each, at most the parallelism.
+
+    Every solver iteration is one Spark job over these partitions, so fewer, fuller tasks
+    keep the per-iteration cost low without putting a large set in one task.
+    """
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / ROWS_PER_PARTITION)))
+
+
+def train_logistic(features: DataFrame, C: float = 1.0, max_iter: int = 1000, tol: float = 1e-6) -> LogisticRegressionModel:
     """Multinomial L2 logistic regression on ``features`` / ``label`` (class index)."""
     n = features.count()
+    features = features.repartition(training_partitions(features.sparkSession, n)).cache()
     lr = LogisticRegression(
         family="multinomial",
         regParam=1.0 / (C * max(n, 1)),
@@ -39,7 +54,9 @@ def train_logistic(features: DataFrame, C: float = 1.0, max_iter: int = 1000, to
         featuresCol="features",
         labelCol="label",
     )
-    return lr.fit(features)
+    model = lr.fit(features)
+    features.unpersist()
+    return model
 
 
 def coefficient_table(
@@ -69,20 +86,17 @@ def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel, l
     return coefficient_table(spark, w, b, labels, vocabulary)
 
 
-def _partial_hinge(rows: pd.DataFrame, W: np.ndarray) -> tuple[float, np.ndarray]:
+def _partial_hinge(label: np.ndarray, offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, W: np.ndarray) -> tuple[float, np.ndarray]:
+    """Squared-hinge loss and gradient of one batch of sparse rows (CSR arrays), all classes at once."""
     k, d1 = W.shape
     d = d1 - 1
-    m = len(rows)
-    lens = rows["idx"].map(len).to_numpy()
-    rid = np.repeat(np.arange(m), lens)
-    idx = np.concatenate([np.asarray(a, dtype=np.int64) for a in rows["idx"]]) if m else np.zeros(0, np.int64)
-    val = np.concatenate([np.asarray(a, dtype=float) for a in rows["val"]]) if m else np.zeros(0)
-    y = rows["label"].to_numpy()
+    m = len(label)
+    rid = np.repeat(np.arange(m), np.diff(offsets))
     scores = np.empty((m, k))
     for c in range(k):
         scores[:, c] = np.bincount(rid, weights=val * W[c, idx], minlength=m) + W[c, d]
     sign = -np.ones((m, k))
-    sign[np.arange(m), y] = 1.0
+    sign[np.arange(m), label] = 1.0
     h = np.maximum(0.0, 1.0 - sign * scores)
     coef = -2.0 * sign * h
     g = np.zeros_like(W)
@@ -145,18 +159,20 @@ def train_svm(
     size: int,
     C: float = 1.0,
     max_iter: int = 5000,
-    tol: float = 1e-10,
+    tol: float = 1e-6,
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """One-vs-rest squared-hinge linear SVM; returns (weights[k, size], intercepts[k], iterations).
 
+    ``tol`` is the relative objective change that ends the L-BFGS run; 1e-6 leaves each class
+    objective within a few 1e-5 (relative) of its minimum.
+
     ``packed`` holds ``label`` (class index) and each document's term ``idx`` / ``val`` arrays.
     The training rows are bounded by the balanced sample size; they are checkpointed once so
     each gradient pass reads a short lineage, and every pass returns one partial sum per
     partition.
     """
     rows = packed.select(F.col("label").cast("int").alias("label"), "idx", "val")
-    parts = max(1, min(spark.sparkContext.defaultParallelism, 16))
-    rows = rows.repartition(parts).checkpoint()
+    rows = materialize(rows.repartition(training_partitions(spark, rows.count())), "svm_rows")
     schema = "loss double, grad array<double>"
     sc = spark.sparkContext
 
@@ -165,19 +181,31 @@ def train_svm(
         bw = sc.broadcast(W)
 
         def partial(batches):
+            import pyarrow as pa
+
             Wl = bw.value
             loss, grad = 0.0, np.zeros_like(Wl)
-            for pdf in batches:
-                if len(pdf):
-                    lo, g = _partial_hinge(pdf, Wl)
+            for batch in batches:
+                if batch.num_rows:
+                    idx_col, val_col = batch.column("idx"), batch.column("val")
+                    lo, g = _partial_hinge(
+                        batch.column("label").to_numpy(zero_copy_only=False),
+                        idx_col.offsets.to_numpy() - idx_col.offsets[0].as_py(),
+                        idx_col.flatten().to_numpy(zero_copy_only=False).astype(np.int64),
+                        val_col.flatten().to_numpy(zero_copy_only=False),
+                        Wl,
+                    )
                     loss += lo
                     grad += g
-            yield pd.DataFrame({"loss": [loss], "grad": [grad.ravel()]})
+            flat_grad = grad.ravel()
+            lists = pa.ListArray.from_arrays(pa.array([0, len(flat_grad)], pa.int32()), pa.array(flat_grad))
+            yield pa.RecordBatch.from_arrays([pa.array([loss]), lists], names=["loss", "grad"])
 
-        out = rows.mapInPandas(partial, schema).collect()
+        out = rows.mapInArrow(partial, schema).toArrow()
         bw.unpersist()
-        loss = sum(r["loss"] for r in out)
-        grad = np.sum([np.asarray(r["grad"]) for r in out], axis=0).reshape(n_classes, size + 1)
+        loss = float(np.sum(out.column("loss").to_numpy()))
+        parts = out.column("grad").combine_chunks()
+        grad = parts.flatten().to_numpy().reshape(len(out), -1).sum(axis=0).reshape(n_classes, size + 1)
         reg = W.copy()
         reg[:, size] = 0.0
         f = C * loss + 0.5 * float((reg[:, :size] ** 2).sum())

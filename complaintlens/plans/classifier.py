@@ -23,7 +23,7 @@ from complaintlens.operators import sampling as smp
 from complaintlens.plans.common import scoped_of
 from complaintlens.plans.ingest import log_table, output_dir
 from complaintlens.sources.code_lists import Rules
-from complaintlens.sources.tables import export_csv, write_table
+from complaintlens.sources.tables import export_csv, materialize, write_table
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +55,7 @@ def split_corpus(docs: DataFrame, test_share: float = 0.2, seed: int = 42) -> Da
     """Adds ``split``: exactly round(test_share * c) texts of each category are 'test', drawn at random."""
     keyed = docs.withColumn("_k", text_key("narrative_clean")).withColumn("_u", smp.uniform_key(seed, "split", "_k"))
     # The corpus comes out of a shuffle; materialise it once for the sampler's passes.
-    keyed = keyed.checkpoint()
+    keyed = materialize(keyed, "corpus")
     counts = smp.stratum_counts(keyed, "category")
     quotas = {c: smp.round_half_up(test_share * n) for c, n in counts.items()}
     flagged = smp.quota_flag(keyed, "_u", "_k", quotas, "category", name="_test", totals=counts)
@@ -89,7 +89,7 @@ def balance(split: DataFrame, seed: int = 42, train_per_class: int = 100_000) ->
 def balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42, train_per_class: int = 100_000) -> DataFrame:
     """Balanced training and test samples drawn without replacement."""
     docs, _ = corpus(spark, data_dir)
-    split = split_corpus(docs, seed=seed).checkpoint()
+    split = materialize(split_corpus(docs, seed=seed), "split")
     return balance(split, seed, train_per_class).select("narrative_clean", "category", "sample")
 
 
@@ -114,12 +114,17 @@ class Fitted:
     svm_coef: DataFrame | None
 
 
+def termed(docs: DataFrame, rules: Rules) -> DataFrame:
+    """Documents with their digest key and ``terms``."""
+    return ft.with_doc_key(docs).withColumn("terms", ft.extract_terms("narrative_clean", rules.stop_words))
+
+
 def features_for(docs: DataFrame, vocabulary: DataFrame, size: int, rules: Rules, labels: list[str]) -> DataFrame:
     """TF-IDF vectors (and packed arrays) for documents, with the class index as ``label``."""
-    termed = docs.withColumn("terms", ft.extract_terms("narrative_clean", rules.stop_words))
-    w = ft.tfidf(termed, vocabulary)
+    t = termed(docs, rules)
+    w = ft.tfidf(t.select(ft.DOC, "terms"), vocabulary)
     lab = F.create_map(*[x for i, c in enumerate(labels) for x in (F.lit(c), F.lit(i))])
-    packed = ft.pack(w, docs.withColumn("label", F.try_element_at(lab, F.col("category"))))
+    packed = ft.pack(w, t.drop("terms").withColumn("label", F.try_element_at(lab, F.col("category"))))
     return ft.to_vectors(packed, size)
 
 
@@ -127,14 +132,13 @@ def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams()
     """Split, balance, fit the vocabulary on training texts and train the models."""
     docs, rules = corpus(spark, data_dir)
     labels = rules.category_labels
-    split = split_corpus(docs, p.test_share, p.seed).checkpoint()
+    split = materialize(split_corpus(docs, p.test_share, p.seed), "split")
     sample = balance(split, p.seed, p.train_per_class)
-    train = sample.where(F.col("sample") == "train_balanced").checkpoint()
+    train = materialize(sample.where(F.col("sample") == "train_balanced"), "train")
     test_bal = sample.where(F.col("sample") == "test_balanced")
-    termed = train.withColumn("terms", ft.extract_terms("narrative_clean", rules.stop_words))
-    vocab = ft.fit_vocabulary(termed, p.min_df, p.max_df, p.max_features).checkpoint()
+    vocab = materialize(ft.fit_vocabulary(termed(train, rules).select(ft.DOC, "terms"), p.min_df, p.max_df, p.max_features), "vocabulary")
     size = vocab.count()
-    feats = features_for(train, vocab, size, rules, labels).checkpoint()
+    feats = materialize(features_for(train, vocab, size, rules, labels), "features")
     logistic = md.train_logistic(feats.select("label", "features"), p.C, p.logistic_iter)
     coef = md.logistic_coefficients(spark, logistic, labels, vocab)
     svm_coef = None
@@ -220,17 +224,18 @@ def classifier_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyP
     views = mt.test_views(fit.test, fit.test_balanced)
     docs = views.select("narrative_clean", F.col("actual").alias("category")).dropDuplicates(["narrative_clean"])
     feats = features_for(docs, fit.vocabulary, fit.size, rules, fit.labels)
-    termed = docs.withColumn("terms", ft.extract_terms("narrative_clean", rules.stop_words))
-    weights = ft.tfidf(termed, fit.vocabulary)
+    t = termed(docs, rules)
+    weights = ft.tfidf(t.select(ft.DOC, "terms"), fit.vocabulary)
+    svm = md.score(weights, t.select(ft.DOC), fit.svm_coef, fit.labels, doc=ft.DOC)
     preds = {
         "logistic": _predict_logistic(fit.logistic, feats, fit.labels).select("narrative_clean", "predicted"),
-        "svm": md.score(weights, docs, fit.svm_coef, fit.labels),
+        "svm": svm.join(t.select(ft.DOC, "narrative_clean"), ft.DOC).select("narrative_clean", "predicted"),
     }
     scored = None
     for name, pr in preds.items():
         s = views.join(pr, "narrative_clean").withColumn("model", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
-    scored = scored.checkpoint()
+    scored = materialize(scored, "scored")
     conf = mt.confusion(scored, fit.labels)
     log_table(mt.majority_baseline(views, MAJORITY), "majority baseline")
     log_table(mt.class_report(conf), "class reports")

@@ -1,8 +1,8 @@
-"""Inputs shared by the jobs, and the reference SQL for the in-scope rows.
+"""Inputs shared by the jobs, and the in-scope rows stated in plain SQL.
 
 ``SCOPED_SQL`` is a ``WITH`` prefix for DuckDB over tables named ``complaints`` and
 ``code_lists``. It restates, in plain SQL, the scoping and derived columns of
-``operators.prepare``; each job's reference query appends its own ``SELECT``. The tests run
+``operators.prepare``; each job's SQL statement appends its own ``SELECT``. The tests run
 both and compare.
 """
 
@@ -20,8 +20,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+_RULES: dict[tuple[str, str], Rules] = {}
+
+
 def rules_of(spark: SparkSession, data_dir: str) -> Rules:
-    return load_rules(spark, table_path(data_dir, "code_lists"))
+    """The rule lists of an export folder, read once per application."""
+    key = (spark.sparkContext.applicationId, table_path(data_dir, "code_lists"))
+    if key not in _RULES:
+        _RULES[key] = load_rules(spark, key[1])
+    return _RULES[key]
 
 
 def export_of(spark: SparkSession, data_dir: str, table: str = "complaints") -> DataFrame:

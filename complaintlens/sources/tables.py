@@ -56,3 +56,16 @@ def export_csv(df: DataFrame, path: str) -> str:
         .csv(path)
     )
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor recomputes from the table, not from the source)
+    and, unlike an eager ``checkpoint()``, computes the input only once.
+    """
+    from complaintlens.session import work_path
+
+    path = work_path(df.sparkSession, "materialized", name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)

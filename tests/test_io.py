@@ -12,6 +12,7 @@ from complaintlens.sources.csv_files import (
 
 
 def awkward_rows():
+    # Made-up field values with commas, quotes, line breaks and spaces.
     base = dict.fromkeys(EXPORT_COLUMNS, "x")
     rows = []
     r = dict(base, complaint_id="1", narrative='He said "pay", then,\nleft \\', zip_code="00501")

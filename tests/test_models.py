@@ -16,7 +16,7 @@ DOCS = [  # made-up texts for the test
 
 
 def packed(spark):
-    docs = spark.createDataFrame([(t, t, l) for t, l in DOCS], "narrative_clean string, category string, label int")
+    docs = ft.with_doc_key(spark.createDataFrame([(t, t, l) for t, l in DOCS], "narrative_clean string, category string, label int"))
     termed = docs.withColumn("terms", ft.extract_terms("narrative_clean", []))
     vocab = ft.fit_vocabulary(termed, min_df=1, max_df=1.0)
     size = vocab.count()
@@ -85,8 +85,9 @@ def test_score_matches_argmax(spark):
     labels = ["a", "b", "c"]
     docs = spark.createDataFrame([(t, t, l) for t, l in DOCS] + [("zzz unknown", "zzz unknown", 0)], "narrative_clean string, category string, label int")
     termed = docs.withColumn("terms", ft.extract_terms("narrative_clean", []))
-    vocab = ft.fit_vocabulary(termed.where(F.col("narrative_clean") != "zzz unknown"), min_df=1, max_df=1.0)
+    vocab = ft.fit_vocabulary(termed.where(F.col("narrative_clean") != "zzz unknown"), min_df=1, max_df=1.0, doc="narrative_clean")
     coef = md.logistic_coefficients(spark, model, labels, vocab)
-    pred = {r.narrative_clean: r.predicted for r in md.score(ft.tfidf(termed, vocab), docs, coef, labels).collect()}
+    weights = ft.tfidf(termed, vocab, doc="narrative_clean")
+    pred = {r.narrative_clean: r.predicted for r in md.score(weights, docs, coef, labels).collect()}
     assert pred["zzz unknown"] == labels[int(np.argmax(model.interceptVector.toArray()))]
     assert sum(pred[t] == labels[l] for t, l in DOCS) >= 9

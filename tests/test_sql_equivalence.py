@@ -1,6 +1,6 @@
-"""Each report with a reference query gives the same rows as DuckDB over the same tables.
+"""Each report with a SQL statement gives the same rows as DuckDB running it over the same tables.
 
-Reference queries are the ``*_SQL`` constants beside the job functions in ``complaintlens.plans``;
+SQL statements are the ``*_SQL`` constants beside the job functions in ``complaintlens.plans``;
 ``FOO_SQL`` belongs to the job ``foo``. They run on the sf0.01 tables and on the small
 tables with nulls, repeated rows and repeated keys.
 """
@@ -31,6 +31,6 @@ PAIRS = _pairs()
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,fn,sql", PAIRS, ids=[p[0] for p in PAIRS])
-def test_matches_reference(spark, data_root, folder, name, fn, sql):
+def test_matches_sql(spark, data_root, folder, name, fn, sql):
     d = f"{data_root}/{folder}"
     assert_same(fn(spark, d), duck(d), sql)
