@@ -242,3 +242,50 @@ FROM ne JOIN m USING (narrative_clean) JOIN bureau ON ne.company = bureau.code
 WHERE year < 2026
 GROUP BY 1, 2
 """
+
+
+def narrative_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of complaints carrying a narrative per year and category (dated rows).
+
+    This is the denominator behind every templated share: narratives only appear from 2015 on.
+    """
+    rows, _ = scoped_of(spark, data_dir)
+    g = rows.where(F.col("year").isNotNull()).groupBy("year", "category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if("has_narrative").cast("bigint").alias("with_narrative"),
+    )
+    return g.withColumn("share", F.col("with_narrative") / F.col("rows"))
+
+
+NARRATIVE_SHARE_BY_YEAR_SQL = SCOPED_SQL + """
+SELECT year, category, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE has_narrative) AS BIGINT) AS with_narrative,
+  count(*) FILTER (WHERE has_narrative) / count(*) AS share
+FROM rows WHERE year IS NOT NULL GROUP BY 1, 2
+"""
+
+
+def response_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from receipt to sending to the company, per category and year.
+
+    Over rows where both dates parse: count, mean and exact median of the lag in days, the
+    share sent the same day, and rows sent before they were received (a data-quality flag).
+    """
+    rows, _ = scoped_of(spark, data_dir)
+    lag = F.datediff(F.to_date("sent"), F.to_date("received"))
+    r = rows.where(F.col("received").isNotNull() & F.col("sent").isNotNull()).withColumn("lag", lag)
+    return r.groupBy("category", "year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.avg("lag").alias("mean_days"),
+        F.percentile(F.col("lag"), F.lit(0.5)).alias("median_days"),
+        (F.count_if(F.col("lag") == 0) / F.count(F.lit(1))).alias("same_day_share"),
+        F.count_if(F.col("lag") < 0).cast("bigint").alias("sent_before_received"),
+    )
+
+
+RESPONSE_LAG_SQL = SCOPED_SQL + """,
+l AS (SELECT category, year, datediff('day', CAST(received AS DATE), CAST(sent AS DATE)) AS lag FROM rows
+      WHERE received IS NOT NULL AND sent IS NOT NULL)
+SELECT category, year, CAST(count(*) AS BIGINT) AS n, avg(lag) AS mean_days, quantile_cont(lag, 0.5) AS median_days,
+  count(*) FILTER (WHERE lag = 0) / count(*) AS same_day_share, CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS sent_before_received
+FROM l GROUP BY 1, 2
+"""
