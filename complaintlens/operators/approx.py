@@ -32,15 +32,14 @@ def quantile_estimate(df: DataFrame, by: list[str], col: str, probs=(0.25, 0.5,
     return df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
 
 
-def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075, min_partition_rows: int = 1) -> DataFrame:
+def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075) -> DataFrame:
     """Values of ``text`` held by more than ``phi`` of the rows, with their counts.
 
-    Returns ``text`` and ``est_count`` (the exact count of each candidate).
+    Returns ``text`` and ``est_count`` (the exact count of each candidate). The first pass
+    returns each partition's candidates and row count to the driver (at most ``1/phi``
+    candidates per partition); the second counts the candidates exactly.
     """
     keyed = df.select(text_key(text).alias("_k"), text)
-    total = keyed.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if not total:
-        return keyed.select(text, F.lit(0).cast("bigint").alias("est_count")).limit(0)
 
     def local(batches):
         import pyarrow as pa
@@ -52,17 +51,31 @@ def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075, min_partition_r
             rows += batch.num_rows
             vc = pc.value_counts(batch.column("_k"))
             tables.append(pa.table({"_k": vc.field("values"), "n": vc.field("counts")}))
-        if not tables:
-            return
-        per_key = pa.concat_tables(tables).group_by("_k").aggregate([("n", "sum")])
-        cut = phi * max(rows, min_partition_rows)
-        keep = per_key.filter(pc.greater_equal(per_key.column("n_sum"), cut)).column("_k")
-        yield pa.RecordBatch.from_arrays([keep.combine_chunks()], names=["_k"])
-
-    candidates = keyed.select("_k").mapInArrow(local, "_k binary").distinct()
+        keep = pa.array([], pa.binary())
+        if tables:
+            per_key = pa.concat_tables(tables).group_by("_k").aggregate([("n", "sum")])
+            keep = per_key.filter(pc.greater_equal(per_key.column("n_sum"), phi * rows)).column("_k").combine_chunks()
+        keys = pa.concat_arrays([keep, pa.array([None], pa.binary())])
+        counts = pa.array([0] * len(keep) + [rows], pa.int64())
+        yield pa.RecordBatch.from_arrays([keys, counts], names=["_k", "rows"])
+
+    found = keyed.select("_k").mapInArrow(local, "_k binary, rows bigint").toArrow()
+    total = int(pc_sum(found.column("rows")))
+    cands = sorted({k for k in found.column("_k").to_pylist() if k is not None})
+    spark = df.sparkSession
+    if not total or not cands:
+        return spark.createDataFrame([], f"{text} string, est_count bigint")
+    cand_df = spark.createDataFrame([(k,) for k in cands], "_k binary")
     counted = (
-        keyed.join(F.broadcast(candidates), "_k", "left_semi")
+        keyed.join(F.broadcast(cand_df), "_k", "left_semi")
         .groupBy("_k")
         .agg(F.count(F.lit(1)).alias("est_count"), F.min(text).alias(text))
     )
     return counted.where(F.col("est_count") > F.lit(phi * total)).select(text, F.col("est_count").cast("bigint"))
+
+
+def pc_sum(col) -> int:
+    import pyarrow.compute as pc
+
+    v = pc.sum(col).as_py()
+    return int(v or 0)

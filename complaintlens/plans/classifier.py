@@ -21,7 +21,7 @@ from complaintlens.operators import metrics as mt
 from complaintlens.operators import models as md
 from complaintlens.operators import sampling as smp
 from complaintlens.plans.common import scoped_of
-from complaintlens.plans.ingest import log_table, output_dir
+from complaintlens.plans.common import log_table, output_dir
 from complaintlens.sources.code_lists import Rules
 from complaintlens.sources.tables import export_csv, materialize, write_table
 
@@ -168,8 +168,13 @@ def top_terms(coef: DataFrame, k: int = 20) -> DataFrame:
 
 
 def top_terms_per_class(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    """The most positive terms per class of the trained logistic model."""
-    return top_terms(fit_study(spark, data_dir, with_svm=False).logistic_coef, k)
+    """The most positive terms per class of the trained logistic model, also exported as CSV."""
+    terms = top_terms(fit_study(spark, data_dir, with_svm=False).logistic_coef, k)
+    out = output_dir(spark, "top_terms", data_dir)
+    write_table(terms, f"{out}/table")
+    written = spark.read.parquet(f"{out}/table")
+    export_csv(written, f"{out}/csv")
+    return written
 
 
 def _predict_logistic(model: LogisticRegressionModel, feats: DataFrame, labels: list[str]) -> DataFrame:
@@ -236,8 +241,14 @@ def classifier_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyP
         s = views.join(pr, "narrative_clean").withColumn("model", F.lit(name))
         scored = s if scored is None else scored.unionByName(s)
     scored = materialize(scored, "scored")
-    conf = mt.confusion(scored, fit.labels)
-    log_table(mt.majority_baseline(views, MAJORITY), "majority baseline")
-    log_table(mt.class_report(conf), "class reports")
-    log_table(conf, "confusion matrices")
-    return mt.evaluate(conf).select("model", "view", "accuracy", "macro_f1", "weighted_f1")
+    conf = materialize(mt.confusion(scored, fit.labels), "confusion")
+    reports = {
+        "majority_baseline": mt.majority_baseline(views, MAJORITY),
+        "class_report": mt.class_report(conf),
+        "confusion": conf,
+        "evaluation": mt.evaluate(conf).select("model", "view", "accuracy", "macro_f1", "weighted_f1"),
+    }
+    for name, df in reports.items():
+        write_table(df, f"{out}/{name}")
+        log_table(df, name.replace("_", " "))
+    return spark.read.parquet(f"{out}/evaluation")

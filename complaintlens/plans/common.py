@@ -8,13 +8,35 @@ both and compare.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from complaintlens.operators.prepare import scoped, select_in_scope
 from complaintlens.sources.code_lists import Rules, load_rules
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
+from complaintlens.session import work_path
 from complaintlens.sources.tables import read_export
 
+log = logging.getLogger("complaintlens")
+
+
+def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
+    """Deterministic output folder for a job and input, under the shared checkpoint folder.
+
+    Rerunning a job on the same input replaces its earlier output instead of adding to it.
+    """
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return work_path(spark, job, tag, unique=False)
+
+
+def log_table(df: DataFrame, title: str, max_rows: int = 100) -> None:
+    """Log a small report table (at most ``max_rows`` rows reach the driver) when INFO is on."""
+    if log.isEnabledFor(logging.INFO):
+        rows = df.limit(max_rows).collect()
+        log.info("%s\n%s", title, "\n".join(str(r.asDict()) for r in rows))
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -7,9 +7,6 @@ on the same export replaces its earlier output instead of adding to it.
 
 from __future__ import annotations
 
-import hashlib
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,15 +20,12 @@ from complaintlens.operators.prepare import (
     enrich,
     select_in_scope,
 )
-from complaintlens.plans.common import SCOPED_SQL, export_of, table_path
+from complaintlens.plans.common import SCOPED_SQL, export_of, log_table, output_dir, table_path
 from complaintlens.plans.quality import MISSING_COLUMNS
-from complaintlens.session import work_path
 from complaintlens.sources.code_lists import Rules, load_rules
 from complaintlens.sources.csv_files import EXPORT_COLUMNS, line_audit, read_raw_csv, write_export_csv
 from complaintlens.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 CATEGORY_COLUMNS = {
     "Credit reporting": "credit_reporting",
     "Debt collection": "debt_collection",
@@ -40,19 +34,6 @@ CATEGORY_COLUMNS = {
 }
 
 
-def log_table(df: DataFrame, title: str, max_rows: int = 100) -> None:
-    """Log a small report table (at most ``max_rows`` rows reach the driver)."""
-    if log.isEnabledFor(logging.INFO):
-        rows = df.limit(max_rows).collect()
-        log.info("%s\n%s", title, "\n".join(str(r.asDict()) for r in rows))
-
-
-def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Deterministic output folder for a job and input, under the shared checkpoint folder."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, job, tag, unique=False)
-
-
 def run_build_subset(
     spark: SparkSession, export: DataFrame, rules_path: str, out: str, report: bool = True
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from complaintlens.operators import refresh as rf
 from complaintlens.plans.common import SCOPED_SQL, export_of, rules_of
-from complaintlens.plans.ingest import output_dir
+from complaintlens.plans.common import output_dir
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
 from complaintlens.sources.tables import write_table
 
