@@ -96,7 +96,7 @@ def balanced_sample(spark: SparkSession, data_dir: str, seed: int = 42, train_pe
 def term_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Terms of each de-duplicated clean narrative: words, then adjacent word pairs."""
     docs, rules = corpus(spark, data_dir)
-    return docs.select("narrative_clean", ft.extract_terms("narrative_clean", rules.stop_words).alias("terms"))
+    return ft.with_terms(docs.select("narrative_clean"), rules.stop_words)
 
 
 @dataclass
@@ -116,7 +116,7 @@ class Fitted:
 
 def termed(docs: DataFrame, rules: Rules) -> DataFrame:
     """Documents with their digest key and ``terms``."""
-    return ft.with_doc_key(docs).withColumn("terms", ft.extract_terms("narrative_clean", rules.stop_words))
+    return ft.with_terms(ft.with_doc_key(docs), rules.stop_words)
 
 
 def features_for(docs: DataFrame, vocabulary: DataFrame, size: int, rules: Rules, labels: list[str]) -> DataFrame:

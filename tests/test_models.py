@@ -91,3 +91,11 @@ def test_score_matches_argmax(spark):
     pred = {r.narrative_clean: r.predicted for r in md.score(weights, docs, coef, labels).collect()}
     assert pred["zzz unknown"] == labels[int(np.argmax(model.interceptVector.toArray()))]
     assert sum(pred[t] == labels[l] for t, l in DOCS) >= 9
+
+
+def test_hash_set_terms_match_column_terms(spark):
+    stop = ["the", "to", "me", "i", "a", "is"]
+    df = spark.createDataFrame([(t,) for t, _ in DOCS] + [("i paid the bill to xx me a",), ("",), ("a",)], "narrative_clean string")
+    a = df.select("narrative_clean", ft.extract_terms("narrative_clean", stop).alias("terms")).collect()
+    b = ft.with_terms(df, stop).collect()
+    assert sorted(map(str, a)) == sorted(map(str, b))
