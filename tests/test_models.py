@@ -1,7 +1,6 @@
 """Both linear models reach the minimum of their stated objectives on a small made-up corpus."""
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import functions as F
 
 from complaintlens.operators import features as ft
