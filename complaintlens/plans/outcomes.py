@@ -201,3 +201,18 @@ SELECT b.company, CAST(n AS BIGINT) AS rows,
   CASE WHEN outcomes > 0 THEN relief / outcomes END AS relief_rate
 FROM b LEFT JOIN t ON b.company = t.company
 """
+
+
+def bureau_response_mix_trend(spark: SparkSession, data_dir: str, category: str = "Credit reporting") -> DataFrame:
+    """Yearly three-way outcome mix of each credit bureau within one category (dated rows)."""
+    rows = _rows(spark, data_dir, [category]).where(F.col("year").isNotNull())
+    m = oc.outcome_mix(rows, ["bureau", "year"], "outcome3")
+    return m.select("bureau", "year", "outcome3", F.col("n").cast("bigint"), "share")
+
+
+BUREAU_RESPONSE_MIX_TREND_SQL = SCOPED_SQL + """,
+g AS (SELECT bureau.value AS bureau, year, o3.value AS outcome3, count(*) AS n FROM rows
+      JOIN bureau ON rows.company = bureau.code JOIN o3 ON rows.company_response = o3.code
+      WHERE category = 'Credit reporting' AND year IS NOT NULL GROUP BY 1, 2, 3)
+SELECT bureau, year, outcome3, CAST(n AS BIGINT) AS n, n / sum(n) OVER (PARTITION BY bureau, year) AS share FROM g
+"""

@@ -289,3 +289,14 @@ SELECT category, year, CAST(count(*) AS BIGINT) AS n, avg(lag) AS mean_days, qua
   count(*) FILTER (WHERE lag = 0) / count(*) AS same_day_share, CAST(count(*) FILTER (WHERE lag < 0) AS BIGINT) AS sent_before_received
 FROM l GROUP BY 1, 2
 """
+
+
+def state_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints per state, year and category; a missing state or year is a group of its own."""
+    rows, _ = scoped_of(spark, data_dir)
+    return rows.groupBy("state", "year", "category").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+
+
+STATE_VOLUME_SQL = SCOPED_SQL + """
+SELECT state, year, category, CAST(count(*) AS BIGINT) AS n FROM rows GROUP BY 1, 2, 3
+"""
