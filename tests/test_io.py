@@ -72,3 +72,19 @@ def test_csv_copy_gives_same_subset(spark, data_root, tmp_path):
     assert a == b
     audit = line_audit(spark, out).first()
     assert audit.records == raw.count()
+
+
+def test_build_subset_from_csv_matches_parquet_route(spark, data_root, tmp_path):
+    from complaintlens.plans.common import export_of, rules_of, table_path
+    from complaintlens.plans.ingest import build_subset_from_csv, run_build_subset
+
+    d = f"{data_root}/odd"
+    rules_of(spark, d)
+    csv_dir = str(tmp_path / "export_csv")
+    write_export_csv(export_of(spark, d), csv_dir)
+    rules_path = table_path(d, "code_lists")
+    from_csv = build_subset_from_csv(spark, csv_dir, rules_path, str(tmp_path / "subset_csv"))
+    from_parquet = run_build_subset(spark, export_of(spark, d), rules_path, str(tmp_path / "subset_pq"), report=False)
+    assert sorted(map(str, from_csv.collect())) == sorted(map(str, from_parquet.collect()))
+    again = build_subset_from_csv(spark, csv_dir, rules_path, str(tmp_path / "subset_csv"))
+    assert again.count() == from_parquet.count()
