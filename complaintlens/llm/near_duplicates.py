@@ -90,8 +90,8 @@ def _set_batches(words: int):
         for batch in batches:
             for part in slices(batch.column("text")):
                 hashes, edges = shingle_hashes(part, words)
-                sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(edges[:-1], edges[1:])]
-                yield pa.RecordBatch.from_arrays([batch.column("id").slice(part.first, len(part)), pa.array(sets, pa.binary())], names=["id", "shingles"])
+                sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(edges[:-1], edges[1:])]
+                yield pa.RecordBatch.from_arrays([batch.column("id").slice(part.first, len(part)), pa.array(sets, pa.list_(pa.int64()))], names=["id", "shingles"])
 
     return run
 
@@ -102,8 +102,7 @@ def _confirm_batches(percent: int):
             left, right = batch.column("left"), batch.column("right")
             near = []
             for x, y in zip(left, right):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([x.values.to_numpy(), y.values.to_numpy()])
                 both.sort(kind="stable")
                 common = int(np.count_nonzero(both[1:] == both[:-1]))
                 near.append(100 * common >= percent * (len(both) - common))
@@ -129,6 +128,16 @@ def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _with_common(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """``members`` with ``common``: how many shingles of each document another member has too.
+
+    Two documents share no more than that, which rules out most pairs without looking at them.
+    """
+    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    own = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    return materialize(members.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "members")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -151,22 +160,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = materialize(buckets.join(shared, "key"), "members")
 
     sets = docs.select(F.col("doc_id").alias("id"), "text").join(members.select("id").distinct(), "id", "left_semi")
-    sets = materialize(sets.mapInArrow(_set_batches(words), "id long, shingles binary"), "shingle-sets")
+    sets = materialize(sets.mapInArrow(_set_batches(words), "id long, shingles array<long>"), "shingle-sets")
 
     # First each document with the smallest one of its buckets.
     tried = _confirmed(members.where("id <> group").select(F.col("group").alias("a"), F.col("id").alias("b")).distinct(), sets, percent)
     links = tried.where("near").select("a", "b")
     members = _relabel(members.withColumn("group", F.col("id")), links)
 
-    # Then, where a bucket still has several groups, with a varying document of the largest.
-    # At last every pair that is left between groups.
-    for every in (False, True):
-        sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("key", "id")).alias("pick"), F.min("n").alias("low"), F.max("n").alias("high"))
+    # Then, where a bucket still has several groups, with varying documents of the largest.
+    # At last every pair between groups that may be alike by what no other document has.
+    for turn in range(3):
+        sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("key", "id", F.lit(turn))).alias("pick"))
         mixed = sizes.groupBy("key").agg(F.max_by(F.struct("group", "pick"), F.struct("size", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("key", "main")
         rest = members.join(mixed, "key").where("group <> main.group")
-        if every:
-            others = members.select("key", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-            pairs = rest.join(others, "key").where(f"group <> other_group AND 100 * least(n, other_n) >= {percent} * greatest(n, other_n)")
+        if turn == 2:
+            common = _with_common(members.join(mixed.select("key"), "key"), sets)
+            rest = common.join(mixed, "key").where("group <> main.group")
+            others = common.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "common")])
+            pairs = rest.join(others, "key").where(
+                f"group <> other_group AND 100 * least(common, other_common) >= {percent} * (n + other_n - least(common, other_common))"
+            ).withColumnRenamed("other_id", "other")
         else:
             pairs = rest.select("id", F.col("main.pick").alias("other"))
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
