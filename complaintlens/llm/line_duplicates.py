@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from complaintlens.llm.arrow_text import LINES, Slice, mix, segment_ids, slices
 from complaintlens.sources.tables import materialize
 
+#: So many places, about 10 MB, are sent to every task.
+FEW_PLACES = 200_000
 LINE_ROWS = "line long, doc_id long, line_no long, chars long, letters long, own array<long>, probes array<long>"
 
 
@@ -85,8 +87,14 @@ class _Lines:
 
 
 def _chosen_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``line, first, text`` of the lines at ``places(line, first)``, where first is ``doc_id, line_no``."""
+    """``line, first, text`` of the lines at ``places(line, first)``, where first is ``doc_id, line_no``.
+
+    Few places go to where the documents are; beyond ``FEW_PLACES`` the documents are joined by id.
+    """
+    places = materialize(places, "line-places")
     wanted = places.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
+    if places.count() <= FEW_PLACES:
+        wanted = F.broadcast(wanted)
     rows = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
     return rows.select("w.line", "w.first", F.get("lines", F.col("w.first.line_no").cast("int")).alias("text"))
 
