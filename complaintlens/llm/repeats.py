@@ -20,7 +20,7 @@ from complaintlens.sources.tables import materialize
 
 SLICE_BYTES = 4 << 20
 BUCKET_TEXT_BYTES = 32 << 20
-ENTRIES = "bucket int, keys binary, docs binary, places binary, several binary, doc_id long, found binary"
+ENTRIES = "bucket int, keys binary, docs binary, places binary, several binary, block int"
 
 #: The keys of a slice of texts: for each key its text, its value and the window it is from.
 Keys = Callable[[Slice, list | None], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -35,13 +35,23 @@ def _sums(data: bytes, kind: str) -> np.ndarray:
     return np.cumsum(np.frombuffer(data, kind), dtype=np.int64)
 
 
-def _replies(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with the windows found in it."""
+def _blocks(docs: np.ndarray, places: np.ndarray, blocks: int) -> list[tuple[int, bytes, bytes]]:
+    """Found windows by block of documents: its number, and each window's document and place."""
+    block = (mix(docs.astype(np.uint64)) % np.uint64(blocks)).astype(np.int32)
+    order = np.lexsort((places, docs, block))
+    cuts = np.flatnonzero(np.diff(block[order], prepend=-1))
+    return [(int(block[g[0]]), _deltas(docs[g], "<i8"), _deltas(places[g], "<i4")) for g in np.split(order, cuts[1:]) if len(g)]
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """One row for each document of a block, with the places found in it."""
+    docs = np.concatenate([_sums(x, "<i8") for x in table["docs"].to_pylist()])
+    places = np.concatenate([_sums(x, "<i4") for x in table["places"].to_pylist()])
     order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
-    cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]])) if len(docs) else np.zeros(0, np.int64)
-    found = [_deltas(x, "<i4") for x in np.split(places, cuts[1:])] if len(docs) else []
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts], pa.int64()), pa.array(found, pa.binary())], names=["doc_id", "found"])
+    cuts = np.flatnonzero(np.concatenate([[True], docs[1:] != docs[:-1]]))
+    found = [_deltas(x, "<i4") for x in np.split(places, cuts[1:])]
+    return pa.table({"doc_id": pa.array(docs[cuts], pa.int64()), "found": pa.array(found, pa.binary())})
 
 
 def _shared(docs: DataFrame, keys_of: Keys, buckets: int, earlier: bool) -> DataFrame:
@@ -66,27 +76,20 @@ def _shared(docs: DataFrame, keys_of: Keys, buckets: int, earlier: bool) -> Data
                 new_doc = new_key | np.concatenate([[True], doc[1:] != doc[:-1]])[: len(key)]
                 heads = np.flatnonzero(new_key)
                 several = np.add.reduceat(new_doc.astype(np.int64), heads) > 1 if len(heads) else np.zeros(0, bool)
-                settled = _replies(doc[new_doc & ~new_key], place[new_doc & ~new_key])
-                n = len(settled)
-                # Found here already: any bucket may pass it on.
-                yield _entries((settled.column(0).to_numpy() % buckets).astype(np.int32), [None] * n, [None] * n, [None] * n, [None] * n, settled.column(0), settled.column(1))
+                # What is settled here: any bucket may pass it on.
+                settled = _blocks(doc[new_doc & ~new_key], place[new_doc & ~new_key], buckets)
+                yield _entries([(block, None, docs, places, None, block) for block, docs, places in settled])
                 key, doc, place = key[heads], doc[heads], place[heads]
                 bucket = (key % np.uint64(buckets)).astype(np.int32)
                 order = np.lexsort((place, doc, bucket))
                 cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
                 groups = np.split(order, cuts[1:]) if len(order) else []
-                yield _entries(
-                    bucket[order][cuts],
-                    [key[g].tobytes() for g in groups],
-                    [_deltas(doc[g], "<i8") for g in groups],
-                    [_deltas(place[g], "<i4") for g in groups],
-                    [np.packbits(several[g]).tobytes() for g in groups],
-                    pa.nulls(len(groups), pa.int64()),
-                    pa.nulls(len(groups), pa.binary()),
-                )
+                yield _entries([
+                    (int(bucket[g[0]]), key[g].tobytes(), _deltas(doc[g], "<i8"), _deltas(place[g], "<i4"), np.packbits(several[g]).tobytes(), None) for g in groups
+                ])
 
     def meet(table: pa.Table) -> pa.Table:
-        settled = table.filter(table["keys"].is_null()).select(["doc_id", "found"])
+        settled = table.filter(table["keys"].is_null()).select(["block", "docs", "places"])
         rows = table.filter(table["keys"].is_valid()).select(["keys", "docs", "places", "several"]).to_pylist()
         if not rows:
             return settled
@@ -103,16 +106,17 @@ def _shared(docs: DataFrame, keys_of: Keys, buckets: int, earlier: bool) -> Data
         else:
             counts = np.diff(np.append(heads, len(key)))
             hit = np.repeat((counts > 1) | (np.add.reduceat(several.astype(np.int64), heads) > 0), counts)
-        return pa.concat_tables([settled, pa.Table.from_batches([_replies(doc[hit], place[hit])])])
+        columns = list(zip(*_blocks(doc[hit], place[hit], buckets))) or [[], [], []]
+        return pa.concat_tables([settled, pa.table([pa.array(c, f.type) for c, f in zip(columns, settled.schema)], schema=settled.schema)])
 
-    found = docs.mapInArrow(send, ENTRIES).groupBy("bucket").applyInArrow(meet, "doc_id long, found binary")
-    return materialize(found.groupBy("doc_id").agg(F.collect_list("found").alias("found")), "shared-windows")
+    found = docs.mapInArrow(send, ENTRIES).groupBy("bucket").applyInArrow(meet, "block int, docs binary, places binary")
+    return materialize(found.groupBy("block").applyInArrow(_gather, "doc_id long, found binary"), "shared-windows")
 
 
-def _entries(*columns: object) -> pa.RecordBatch:
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
-    arrays = [c if isinstance(c, pa.Array) else pa.array(c, k) for c, k in zip(columns, kinds)]
-    return pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in ENTRIES.split(", ")])
+def _entries(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
+    columns = list(zip(*rows)) or [[]] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in ENTRIES.split(", ")])
 
 
 class _Windows:
@@ -135,7 +139,7 @@ class _Windows:
         """Which windows have, in their text, the key of one of the ``found`` windows."""
         own = mix(key ^ mix(self.owner.astype(np.uint64)))
         at = np.searchsorted(self.owner, np.arange(len(self.edges)))
-        named = [at[i] + _sums(data, "<i4") for i, lists in enumerate(found) for data in lists or []]
+        named = [at[i] + _sums(data, "<i4") for i, data in enumerate(found) if data]
         return np.isin(own, own[np.concatenate(named)]) if named else np.zeros(len(own), dtype=bool)
 
 
