@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-COMPACT_DATE = r"^[0-9]{8}$"
-ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([+-][0-9]{2}:[0-9]{2})?$"
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+COMPACT_DATE = r"\A[0-9]{8}\z"
+ISO_DATETIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]([+-][0-9]{2}:[0-9]{2})?\z"
 
 
 def parse_timestamp(text: Column | str) -> Column:

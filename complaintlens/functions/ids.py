@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DIGIT_ID = r"^[0-9]{1,18}$"
+DIGIT_ID = r"\A[0-9]{1,18}\z"
 
 
 def is_digit_id(text: Column | str) -> Column:

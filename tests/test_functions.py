@@ -91,3 +91,10 @@ def test_assign_category(spark):
     df = spark.createDataFrame(rows, "p string, s string, e string")
     got = df.select(assign_category("p", "s", cats, prepaid).alias("c"), "e").collect()
     assert [r.c for r in got] == [r.e for r in got]
+
+
+def test_ids_and_dates_reject_trailing_line_breaks_and_second_60(spark):
+    rows = [("123", "2020-01-02T03:04:05"), ("123\n", "2020-01-02\n"), ("1", "2020-01-02T03:04:05+01:00\n"), ("1", "2020-01-02T03:04:60"), ("1", "20200102\n")]
+    df = spark.createDataFrame(rows, "id string, day string")
+    got = df.select(parse_id("id").alias("id"), parse_timestamp("day").isNotNull().alias("dated")).collect()
+    assert [(r.id, r.dated) for r in got] == [(123, True), (None, False), (1, False), (1, False), (1, False)]
