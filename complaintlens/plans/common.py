@@ -17,18 +17,24 @@ from complaintlens.operators.prepare import scoped, select_in_scope
 from complaintlens.sources.code_lists import Rules, load_rules
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
 from complaintlens.session import work_path
-from complaintlens.sources.tables import read_export
+from complaintlens.sources.tables import read_export, write_table
 
 log = logging.getLogger("complaintlens")
 
 
-def output_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """Deterministic output folder for a job and input, under the shared checkpoint folder.
+def output_dir(spark: SparkSession, job: str, data_dir: str, lasting: bool = False) -> str:
+    """Output folder for a job and input, under the shared checkpoint folder.
 
-    Rerunning a job on the same input replaces its earlier output instead of adding to it.
+    Every run gets a folder of its own, so results of earlier runs stay readable. With
+    ``lasting`` the folder is the same each time, for tables that runs add to.
     """
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return work_path(spark, job, tag, unique=False)
+    return work_path(spark, job, tag, unique=not lasting)
+
+
+def write_report(df: DataFrame, out: str, title: str) -> str:
+    """Write a job's report, whole, as a table of its own beside the job's output at ``out``."""
+    return write_table(df, f"{out}-reports/{title.replace(' ', '-')}")
 
 
 def log_table(df: DataFrame, title: str, max_rows: int = 100) -> None:

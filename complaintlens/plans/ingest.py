@@ -20,7 +20,7 @@ from complaintlens.operators.prepare import (
     enrich,
     select_in_scope,
 )
-from complaintlens.plans.common import SCOPED_SQL, export_of, log_table, output_dir, table_path
+from complaintlens.plans.common import SCOPED_SQL, export_of, output_dir, table_path, write_report
 from complaintlens.plans.quality import MISSING_COLUMNS
 from complaintlens.sources.code_lists import Rules, load_rules
 from complaintlens.sources.csv_files import EXPORT_COLUMNS, line_audit, read_raw_csv, write_export_csv
@@ -44,9 +44,9 @@ def run_build_subset(
     written = spark.read.parquet(out)
     if report:
         with_text = enrich(written)
-        log_table(q.narrative_coverage(spark, with_text, rules.category_labels), "rows per category")
+        write_report(q.narrative_coverage(spark, with_text, rules.category_labels), out, "rows per category")
         ym = written.withColumn("year_text", F.substring("date_received", 1, 4))
-        log_table(tr.volume_matrix(ym, "year_text", "category", CATEGORY_COLUMNS), "category by year")
+        write_report(tr.volume_matrix(ym, "year_text", "category", CATEGORY_COLUMNS), out, "category by year")
     return written
 
 
@@ -74,10 +74,10 @@ def run_build_clean(spark: SparkSession, subset: DataFrame, out: str, report: bo
     """Stage three: audit dates, ids and missing values, then write the clean table and check rows."""
     e = enrich(subset)
     if report:
-        log_table(q.date_audit(e), "date audit")
-        log_table(q.key_health(e), "id health")
+        write_report(q.date_audit(e), out, "date audit")
+        write_report(q.key_health(e), out, "id health")
         typed = {"complaint_id": "id", "date_received": "received", "date_sent": "sent"}
-        log_table(q.missing_profile(e, {c: F.col(typed.get(c, c)) for c in MISSING_COLUMNS}), "missing values")
+        write_report(q.missing_profile(e, {c: F.col(typed.get(c, c)) for c in MISSING_COLUMNS}), out, "missing values")
     write_table(clean_of(e), out)
     written = spark.read.parquet(out)
     left, right = written.count(), subset.count()
@@ -105,7 +105,7 @@ def run_build_narratives(spark: SparkSession, subset: DataFrame, out: str, repor
     write_table(narratives_of(enrich(subset)), out)
     written = spark.read.parquet(out)
     if report:
-        log_table(q.cleaning_audit(written), "narratives that clean to empty text")
+        write_report(q.cleaning_audit(written), out, "narratives that clean to empty text")
     return written
 
 
@@ -136,7 +136,7 @@ def run_dashboard_tables(spark: SparkSession, subset: DataFrame, out: str, repor
         ]
     )
     if report:
-        log_table(checks, "serving table totals")
+        write_report(checks, out, "serving table totals")
     failed = checks.where(~F.col("passed")).limit(1).collect()
     if failed:
         raise RuntimeError(f"serving tables do not reconcile: {failed[0].asDict()}")

@@ -48,7 +48,7 @@ def refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     added are logged.
     """
     rules = rules_of(spark, data_dir)
-    store = output_dir(spark, "clean_versions", data_dir) + f"/{spark.sparkContext.applicationId}"
+    store = output_dir(spark, "clean_versions", data_dir, lasting=True) + f"/{spark.sparkContext.applicationId}"
     earlier = export_of(spark, data_dir)
     later = export_of(spark, data_dir, "complaint_refresh")
     base = merge_into_store(spark, store, earlier, rules, 0)
