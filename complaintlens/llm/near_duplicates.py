@@ -8,6 +8,10 @@ agree in a coordinate with the probability that is their sets' Jaccard similarit
 
 Bands of four coordinates propose candidates: at a similarity of 0.8 the chance that no band
 agrees is 5e-8. Every link is confirmed on the full sets of both documents.
+
+A set also has 512 parity bits, of which each shingle flips one. Two sets differ in at least as
+many shingles as their parities do in bits, which rules out most pairs without reading the sets
+and never one that is similar enough.
 """
 
 from __future__ import annotations
@@ -25,6 +29,7 @@ from complaintlens.sources.tables import materialize
 
 COORDINATES = 128
 BAND_WIDTH = 4
+PARITY_WORDS = 8
 _COORDINATE_BITS = np.uint64(64 - 7)
 
 
@@ -56,6 +61,14 @@ def sketches(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return sketch.reshape(n, COORDINATES)
 
 
+def parities(shingles: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each text 512 flags: is the number of its distinct shingles that hash there odd?"""
+    flags = np.zeros((len(edges) - 1) * PARITY_WORDS, dtype=np.uint64)
+    place = mix(shingles ^ np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 9)
+    np.bitwise_xor.at(flags, segment_ids(edges) * PARITY_WORDS + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return flags
+
+
 def _sketch_batches(words: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +91,9 @@ def _sketch_batches(words: int):
                         pa.array(np.diff(edges)),
                         *map(pa.array, digests),
                         pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * per), pa.array(key.view(np.int64))),
+                        pa.ListArray.from_arrays(pa.array(np.arange(len(part) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(parities(flat, edges).view(np.int64))),
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "parity"],
                 )
 
     return run
@@ -128,16 +142,6 @@ def _relabel(members: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _with_common(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """``members`` with ``common``: how many shingles of each document another member has too.
-
-    Two documents share no more than that, which rules out most pairs without looking at them.
-    """
-    shingles = sets.join(members.select("id").distinct(), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
-    own = shingles.groupBy("shingle").agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
-    return materialize(members.join(own, "id", "left").withColumn("common", F.col("n") - F.coalesce("own", F.lit(0))).drop("own"), "members")
-
-
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
 
@@ -151,9 +155,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     each document is first compared with one other; only documents that this leaves in different
     groups are compared further, so a large group of copies never becomes all its pairs.
     """
-    sketch = materialize(docs.select("doc_id", "text").mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "sketches")
+    sketch = materialize(docs.select("doc_id", "text").mapInArrow(_sketch_batches(words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, parity array<long>"), "sketches")
     classes = materialize(
-        sketch.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "classes"
+        sketch.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"), F.first("parity").alias("parity")), "classes"
     )
     buckets = classes.select(F.explode("bands").alias("key"), "id", F.col("n_shingles").alias("n"))
     shared = buckets.groupBy("key").agg(F.min("id").alias("group"), F.count("*").alias("size")).where("size > 1").select("key", "group")
@@ -168,18 +172,21 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     members = _relabel(members.withColumn("group", F.col("id")), links)
 
     # Then, where a bucket still has several groups, with varying documents of the largest.
-    # At last every pair between groups that may be alike by what no other document has.
+    # At last every pair between groups that their parities leave possible.
+    differing = " + ".join(f"bit_count(parity[{i}] ^ other_parity[{i}])" for i in range(PARITY_WORDS))
     for turn in range(3):
         sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"), F.min_by("id", F.xxhash64("key", "id", F.lit(turn))).alias("pick"))
         mixed = sizes.groupBy("key").agg(F.max_by(F.struct("group", "pick"), F.struct("size", "group")).alias("main"), F.count("*").alias("groups")).where("groups > 1").select("key", "main")
         rest = members.join(mixed, "key").where("group <> main.group")
         if turn == 2:
-            common = _with_common(members.join(mixed.select("key"), "key"), sets)
-            rest = common.join(mixed, "key").where("group <> main.group")
-            others = common.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "common")])
-            pairs = rest.join(others, "key").where(
-                f"group <> other_group AND 100 * least(common, other_common) >= {percent} * (n + other_n - least(common, other_common))"
-            ).withColumnRenamed("other_id", "other")
+            compared = materialize(members.join(mixed, "key").join(classes.select("id", "parity"), "id"), "compared")
+            others = compared.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "group", "parity")])
+            pairs = (
+                compared.where("group <> main.group")
+                .join(others, "key")
+                .where(f"group <> other_group AND ({differing}) * {100 + percent} <= (n + other_n) * {100 - percent}")
+                .withColumnRenamed("other_id", "other")
+            )
         else:
             pairs = rest.select("id", F.col("main.pick").alias("other"))
         pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
@@ -195,6 +202,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         members = _relabel(members, links)
 
     labels = classes.join(members.select("id", "group").distinct(), "id", "left").select("set_a", "set_b", "n_shingles", F.coalesce("group", "id").alias("component"))
-    return sketch.drop("bands").join(labels, ["set_a", "set_b", "n_shingles"], "left").select(
+    return sketch.drop("bands", "parity").join(labels, ["set_a", "set_b", "n_shingles"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"), (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept")
     )
