@@ -71,7 +71,7 @@ def test_parities_never_overstate_a_difference():
     r = np.random.default_rng(4)
     for n in (0, 1, 40, 3000):
         a = np.unique(r.integers(0, 1 << 63, n, dtype=np.uint64))
-        b = np.append(a[n // 4 :], r.integers(0, 1 << 63, n // 5, dtype=np.uint64))
+        b = np.append(a[n // 4 :], r.integers(0, 1 << 63, -(-n // 5), dtype=np.uint64))
         one, other = near_duplicates.parities(np.concatenate([a, b]), np.cumsum([0, len(a), len(b)])).reshape(2, -1)
         bits = int(np.unpackbits((one ^ other).view(np.uint8)).sum())
         assert bits <= len(np.setxor1d(a, b)) and bool(bits) == bool(n)
