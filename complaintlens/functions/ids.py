@@ -22,3 +22,11 @@ def parse_id(text: Column | str) -> Column:
     """
     c = F.col(text) if isinstance(text, str) else text
     return F.when(is_digit_id(c), c.cast("bigint"))
+
+
+def spread_nulls(key: str) -> Column:
+    """The id column ``key`` as a join key, with a negative number of its own for each null.
+
+    Ids are never negative, so these rows match nothing, and they do not all go to one task.
+    """
+    return F.coalesce(F.col(key), -1 - F.monotonically_increasing_id())

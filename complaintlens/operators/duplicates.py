@@ -3,9 +3,9 @@
 Mass-filed letters make a few texts extremely common; one template can hold a large share of
 all narratives. Every operator here therefore counts copies by *aggregating* on a 32-byte
 digest of the clean text (map-side partial aggregation collapses hot texts before the
-shuffle) and, where per-row flags are needed, joins the counts back, which adaptive query
-execution can split when one key is skewed. No operator gathers the rows of one text into a
-single task.
+shuffle) and, where per-row flags are needed, joins the counts back. The counts are written as
+a table first: adaptive execution can broadcast or split a join whose sides are plain reads, but
+not one that shares its exchange with the aggregate that made them.
 """
 
 from __future__ import annotations
@@ -15,19 +15,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from complaintlens.functions import text_key
+from complaintlens.functions import spread_nulls, text_key
+from complaintlens.sources.tables import materialize
 
 KEY = "_text_key"
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def flag_templated(
     df: DataFrame,
     text: str = "narrative_clean",
@@ -41,7 +34,7 @@ def flag_templated(
     """
     keyed = df.withColumn(KEY, text_key(text))
     by = [*within, KEY]
-    counts = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias(name))
+    counts = materialize(keyed.groupBy(*by).agg(F.count(F.lit(1)).alias(name)), "text-counts")
     if not within:
         return keyed.join(counts, KEY, "left").drop(KEY)
     c = counts.select(*[F.col(x).alias(f"_r_{x}") for x in by], name)
@@ -64,6 +57,7 @@ def copy_flags(df: DataFrame, text: str = "narrative_clean", period: str = "year
     c = per_period.select(
         F.col(KEY).alias("_r_key"), F.col(period).alias("_r_period"), "mult", "mult_in_year"
     )
+    c = materialize(c, "text-counts")
     cond = (keyed[KEY] == c["_r_key"]) & keyed[period].eqNullSafe(c["_r_period"])
     return keyed.join(c, cond, "left").drop(KEY, "_r_key", "_r_period")
 
@@ -200,12 +194,18 @@ def top_templates(narr: DataFrame, n: int = 4, text: str = "narrative_clean", pr
 def template_watch(narr: DataFrame, text: str = "narrative_clean") -> DataFrame:
     """Every repeated non-empty text: copies, first and last receipt dates, companies, categories."""
     nonempty = narr.where(F.col(text) != "")
-    g = nonempty.groupBy(text).agg(
+    # Rows of one text, company and category are combined first, so that the sets stay small.
+    parts = nonempty.groupBy(text, "company", "category").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.to_date("received")).alias("first_received"),
         F.max(F.to_date("received")).alias("last_received"),
-        F.count_distinct("company").alias("companies"),
-        F.count_distinct("category").alias("categories"),
+    )
+    g = parts.groupBy(text).agg(
+        F.sum("copies").alias("copies"),
+        F.min("first_received").alias("first_received"),
+        F.max("last_received").alias("last_received"),
+        F.size(F.collect_set("company")).alias("companies"),
+        F.size(F.collect_set("category")).alias("categories"),
     )
     return g.where(F.col("copies") >= 2).select(
         text,
@@ -226,7 +226,7 @@ def status_flags(rows: DataFrame, text: str = "narrative_clean") -> DataFrame:
     """
     status = narrative_status(rows.where("has_narrative"), text)
     lookup = status.where(F.col("id").isNotNull()).groupBy("id").agg(F.min("status").alias("_status"))
-    joined = rows.join(lookup, "id", "left")
+    joined = rows.withColumn("_id", spread_nulls("id")).join(lookup.withColumnRenamed("id", "_id"), "_id", "left")
     return joined.select(
         F.col("id").alias("complaint_id"),
         F.coalesce(

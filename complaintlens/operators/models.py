@@ -81,9 +81,10 @@ def coefficient_table(
 
 
 def logistic_coefficients(spark: SparkSession, model: LogisticRegressionModel, labels: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Coefficients per label; the model ends with the last label that had a training text."""
     w = model.coefficientMatrix.toArray()
     b = model.interceptVector.toArray()
-    return coefficient_table(spark, w, b, labels, vocabulary)
+    return coefficient_table(spark, w, b, labels[: len(w)], vocabulary)
 
 
 def _partial_hinge(label: np.ndarray, offsets: np.ndarray, idx: np.ndarray, val: np.ndarray, W: np.ndarray) -> tuple[float, np.ndarray]:

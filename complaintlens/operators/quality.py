@@ -11,7 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from complaintlens.functions import is_digit_id
+from complaintlens.functions import is_digit_id, spread_nulls
+from complaintlens.sources.tables import materialize
 
 
 def attach_row(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -235,10 +236,10 @@ def bad_rows(rows: DataFrame) -> DataFrame:
     """Rows breaking a field rule, with the broken rule names in ascending order.
 
     ``repeated_id`` needs the number of rows per id: counted by aggregation and joined back
-    on the id (adaptive execution splits a hot id's partition).
+    on the id; rows without an id are spread over all tasks.
     """
-    per_id = rows.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_id_rows"))
-    j = rows.join(per_id, "id", "left")
+    per_id = rows.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("_id_rows"))
+    j = rows.withColumn("_id", spread_nulls("id")).join(materialize(per_id, "id-counts"), "_id", "left")
     checks = {
         "bad_date_received": F.col("received").isNull(),
         "bad_date_sent": F.col("date_sent").isNotNull() & F.col("sent").isNull(),
@@ -255,6 +256,14 @@ def bad_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def line_count(rows: DataFrame) -> DataFrame:
+    """``physical_lines, parsed_records`` of an export: the header, each record, and line breaks inside fields."""
+    breaks = sum((F.coalesce(F.length(c) - F.length(F.replace(F.col(c), F.lit("\n"))), F.lit(0)) for c in rows.columns), F.lit(0))
+    return rows.agg(
+        (F.count(F.lit(1)) + F.coalesce(F.sum(breaks), F.lit(0)) + 1).alias("physical_lines"), F.count(F.lit(1)).alias("parsed_records")
+    )
+
+
 def reconcile(checks: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """Row-count checks: per name, a one-row ``n`` frame for the left and for the right side."""
     parts = []

@@ -109,8 +109,8 @@ class Fitted:
     train: DataFrame
     test: DataFrame
     test_balanced: DataFrame
-    logistic: LogisticRegressionModel
-    logistic_coef: DataFrame
+    logistic: LogisticRegressionModel | None
+    logistic_coef: DataFrame | None
     svm_coef: DataFrame | None
 
 
@@ -128,8 +128,8 @@ def features_for(docs: DataFrame, vocabulary: DataFrame, size: int, rules: Rules
     return ft.to_vectors(packed, size)
 
 
-def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams(), with_svm: bool = True) -> Fitted:
-    """Split, balance, fit the vocabulary on training texts and train the models."""
+def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams(), with_logistic: bool = True, with_svm: bool = True) -> Fitted:
+    """Split, balance, fit the vocabulary on training texts and train the models asked for."""
     docs, rules = corpus(spark, data_dir)
     labels = rules.category_labels
     split = materialize(split_corpus(docs, p.test_share, p.seed), "split")
@@ -139,9 +139,10 @@ def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams()
     vocab = materialize(ft.fit_vocabulary(termed(train, rules).select(ft.DOC, "terms"), p.min_df, p.max_df, p.max_features), "vocabulary")
     size = vocab.count()
     feats = materialize(features_for(train, vocab, size, rules, labels), "features")
-    logistic = md.train_logistic(feats.select("label", "features"), p.C, p.logistic_iter)
-    coef = md.logistic_coefficients(spark, logistic, labels, vocab)
-    svm_coef = None
+    logistic = coef = svm_coef = None
+    if with_logistic:
+        logistic = md.train_logistic(feats.select("label", "features"), p.C, p.logistic_iter)
+        coef = md.logistic_coefficients(spark, logistic, labels, vocab)
     if with_svm:
         w, b, iters = md.train_svm(spark, feats.select("label", "idx", "val"), len(labels), size, p.C, p.svm_iter)
         log.info("svm converged after %d iterations", iters)
@@ -157,7 +158,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_linear_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest squared-hinge linear SVM coefficients (and intercepts, term null)."""
-    return fit_study(spark, data_dir).svm_coef
+    return fit_study(spark, data_dir, with_logistic=False).svm_coef
 
 
 def top_terms(coef: DataFrame, k: int = 20) -> DataFrame:
@@ -195,18 +196,20 @@ def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save vocabulary and logistic model, load them in a new session, and compare predictions."""
+    """Save vocabulary, class labels and logistic model, load them in a new session, and compare predictions."""
     fit = fit_study(spark, data_dir, with_svm=False)
     _, rules = corpus(spark, data_dir)
     out = output_dir(spark, "model", data_dir)
     write_table(fit.vocabulary, f"{out}/vocabulary")
     fit.logistic.write().overwrite().save(f"{out}/logistic")
+    write_table(spark.createDataFrame(list(enumerate(fit.labels)), "index int, label string"), f"{out}/labels")
     before = _predict_logistic(fit.logistic, features_for(fit.test, fit.vocabulary, fit.size, rules, fit.labels), fit.labels)
 
     fresh = spark.newSession()
     vocab = fresh.read.parquet(f"{out}/vocabulary")
-    model = LogisticRegressionModel.load(f"{out}/logistic")
-    after = _predict_logistic(model, features_for(fit.test, vocab, vocab.count(), rules, fit.labels), fit.labels)
+    labels = [r.label for r in fresh.read.parquet(f"{out}/labels").orderBy("index").collect()]
+    model = LogisticRegressionModel.read().session(fresh).load(f"{out}/logistic")
+    after = _predict_logistic(model, features_for(fit.test, vocab, vocab.count(), rules, labels), labels)
     j = before.select("narrative_clean", F.col("predicted").alias("predicted_before")).join(
         after.select("narrative_clean", F.col("predicted").alias("predicted_after")), "narrative_clean"
     )

@@ -48,15 +48,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-_RULES: dict[tuple[str, str], Rules] = {}
-
-
 def rules_of(spark: SparkSession, data_dir: str) -> Rules:
-    """The rule lists of an export folder, read once per application."""
-    key = (spark.sparkContext.applicationId, table_path(data_dir, "code_lists"))
-    if key not in _RULES:
-        _RULES[key] = load_rules(spark, key[1])
-    return _RULES[key]
+    """The rule lists of an export folder as they are now."""
+    return load_rules(spark, table_path(data_dir, "code_lists"))
 
 
 def export_of(spark: SparkSession, data_dir: str, table: str = "complaints") -> DataFrame:

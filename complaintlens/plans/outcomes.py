@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from complaintlens.functions import map_code, relief_code, text_key
 from complaintlens.operators import duplicates as dup
 from complaintlens.operators import outcomes as oc
+from complaintlens.operators.prepare import apply_filters
 from complaintlens.plans.common import SCOPED_SQL, scoped_of
 from complaintlens.sources.code_lists import Rules
 
@@ -55,9 +58,15 @@ def outcome_mix_by_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
 OUTCOME_MIX_BY_NARRATIVE_SQL = SCOPED_SQL + _mix_sql("has_narrative", "company_response")
 
 
-def relief_mix_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def relief_mix_by_category(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = (),
+    years: tuple[int, int] | None = None,
+    companies: Sequence[str] = (),
+) -> DataFrame:
     """Dashboard view: monetary, non-monetary, no relief and other outcomes within each category."""
-    m = oc.outcome_mix(_rows(spark, data_dir), ["category"], "relief3")
+    m = oc.outcome_mix(apply_filters(_rows(spark, data_dir), categories, years, companies), ["category"], "relief3")
     return m.select("category", "relief3", F.col("n").cast("bigint"), "share")
 
 
@@ -94,9 +103,15 @@ SELECT category, CAST(answered AS BIGINT) AS answered, CAST(timely AS BIGINT) AS
 """
 
 
-def dashboard_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_timeliness(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = (),
+    years: tuple[int, int] | None = None,
+    companies: Sequence[str] = (),
+) -> DataFrame:
     """Share answered on time per category and overall, a missing answer counting as not timely."""
-    return oc.timely_share(_rows(spark, data_dir))
+    return oc.timely_share(apply_filters(_rows(spark, data_dir), categories, years, companies))
 
 
 DASHBOARD_TIMELINESS_SQL = SCOPED_SQL + """,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,10 +50,16 @@ FROM subset GROUP BY 1
 """
 
 
-def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = (),
+    years: tuple[int, int] | None = None,
+    companies: Sequence[str] = (),
+) -> DataFrame:
     """Complaint volume per year and category (dated rows, observed groups only)."""
     rows, _ = scoped_of(spark, data_dir)
-    return tr.volume_over_time(rows, ["year"]).select("year", "category", F.col("n").cast("bigint"))
+    return tr.volume_over_time(apply_filters(rows, categories, years, companies), ["year"]).select("year", "category", F.col("n").cast("bigint"))
 
 
 VOLUME_BY_YEAR_SQL = SCOPED_SQL + """
@@ -59,10 +67,16 @@ SELECT year, category, CAST(count(*) AS BIGINT) AS n FROM rows WHERE year IS NOT
 """
 
 
-def volume_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_by_month(
+    spark: SparkSession,
+    data_dir: str,
+    categories: Sequence[str] = (),
+    years: tuple[int, int] | None = None,
+    companies: Sequence[str] = (),
+) -> DataFrame:
     """Complaint volume per calendar month and category (dated rows, observed groups only)."""
     rows, _ = scoped_of(spark, data_dir)
-    return tr.volume_over_time(rows, ["year_month"]).select("year_month", "category", F.col("n").cast("bigint"))
+    return tr.volume_over_time(apply_filters(rows, categories, years, companies), ["year_month"]).select("year_month", "category", F.col("n").cast("bigint"))
 
 
 VOLUME_BY_MONTH_SQL = SCOPED_SQL + """
@@ -121,10 +135,17 @@ FROM y LEFT JOIN g ON y.year = g.year GROUP BY y.year
 """
 
 
-def top_companies(spark: SparkSession, data_dir: str, n: int = 15) -> DataFrame:
+def top_companies(
+    spark: SparkSession,
+    data_dir: str,
+    n: int = 15,
+    categories: Sequence[str] = (),
+    years: tuple[int, int] | None = None,
+    companies: Sequence[str] = (),
+) -> DataFrame:
     """The companies with the most in-scope complaints, flagged when they are a credit bureau."""
     rows, rules = scoped_of(spark, data_dir)
-    return tr.top_companies(rows, list(rules.bureaus), n).select(
+    return tr.top_companies(apply_filters(rows, categories, years, companies), list(rules.bureaus), n).select(
         "rank", "company", F.col("n").cast("bigint"), "is_bureau"
     )
 
