@@ -7,9 +7,12 @@ on the same export replaces its earlier output instead of adding to it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from complaintlens.functions import has_text
 from complaintlens.operators import duplicates as dup
 from complaintlens.operators import quality as q
 from complaintlens.operators import trends as tr
@@ -69,6 +72,49 @@ def build_subset_from_csv(spark: SparkSession, csv_path: str, rules_path: str, o
 
 BUILD_SUBSET_SQL = SCOPED_SQL + "SELECT " + ", ".join(EXPORT_COLUMNS) + ", category FROM subset\n"
 
+WITH_NARRATIVE = "With narrative"
+#: Rows of the full public export, per category and with a narrative.
+EXPECTED_COUNTS = {
+    "Credit reporting": 13_151_288,
+    "Debt collection": 1_144_634,
+    "Mortgage": 453_550,
+    "Credit card": 511_321,
+    WITH_NARRATIVE: 3_307_528,
+}
+
+
+def subset_count_check(spark: SparkSession, data_dir: str, expected: Mapping[str, int] = EXPECTED_COUNTS) -> DataFrame:
+    """Expected against actual in-scope rows: per category, with a narrative and in total.
+
+    Whether every item matches is written as a report beside the result. A mismatch removes no row.
+    """
+    subset = select_in_scope(export_of(spark, data_dir), rules_of_path(spark, table_path(data_dir, "code_lists")))
+    counts = subset.groupBy("category").agg(F.count("*").alias("n"), F.count_if(has_text("narrative")).alias("with_text"))
+    items = F.array(
+        F.struct(F.col("category").alias("item"), "n"),
+        F.struct(F.lit(WITH_NARRATIVE).alias("item"), F.col("with_text").alias("n")),
+        F.struct(F.lit("Total").alias("item"), "n"),
+    )
+    actual = counts.select(F.inline(items)).groupBy("item").agg(F.sum("n").alias("actual"))
+    total = sum(n for item, n in expected.items() if item != WITH_NARRATIVE)
+    wanted = spark.createDataFrame([*expected.items(), ("Total", total)], "item string, expected bigint")
+    difference = F.col("actual") - F.col("expected")
+    out = output_dir(spark, "subset_count_check", data_dir)
+    checked = wanted.join(actual, "item", "left").fillna(0, ["actual"])
+    write_table(checked.select("item", "expected", "actual", difference.alias("difference"), (difference == 0).alias("matches")), out)
+    written = spark.read.parquet(out)
+    write_report(written.agg(F.bool_and("matches").alias("passed")), out, "overall")
+    return written
+
+
+SUBSET_COUNT_CHECK_SQL = SCOPED_SQL + f""",
+e(item, expected) AS (VALUES {", ".join(f"('{item}', {n})" for item, n in EXPECTED_COUNTS.items())}),
+w AS (SELECT * FROM e UNION ALL SELECT 'Total', sum(expected) FROM e WHERE item <> '{WITH_NARRATIVE}'),
+a AS (SELECT item, expected, CASE item WHEN 'Total' THEN (SELECT count(*) FROM subset) WHEN '{WITH_NARRATIVE}' THEN (SELECT count(*) FROM narr)
+        ELSE (SELECT count(*) FROM subset WHERE category = item) END AS actual FROM w)
+SELECT item, CAST(expected AS BIGINT) AS expected, CAST(actual AS BIGINT) AS actual, CAST(actual - expected AS BIGINT) AS difference, actual = expected AS matches FROM a
+"""
+
 
 def run_build_clean(spark: SparkSession, subset: DataFrame, out: str, report: bool = True) -> DataFrame:
     """Stage three: audit dates, ids and missing values, then write the clean table and check rows."""

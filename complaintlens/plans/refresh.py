@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from complaintlens.operators import refresh as rf
-from complaintlens.plans.common import SCOPED_SQL, export_of, rules_of
-from complaintlens.plans.common import output_dir
+from complaintlens.plans.common import SCOPED_SQL, export_of, output_dir, rules_of, write_report
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
 from complaintlens.sources.tables import write_table
 
-log = logging.getLogger(__name__)
-
 
 def merge_into_store(spark: SparkSession, store: str, later: DataFrame, rules, rank: int) -> DataFrame:
     """Merge an export into the stored version table at ``store`` (one winning version per id).
@@ -44,20 +39,19 @@ def merge_into_store(spark: SparkSession, store: str, later: DataFrame, rules, r
 def refresh_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean table after the later export: re-published complaints replace earlier versions.
 
-    The earlier and later exports are merged into a stored version table; ids updated and
-    added are logged.
+    Both exports are merged into one stored version table, which later runs go on with; merging an
+    export again changes nothing. How many ids were added and updated is written as a report.
     """
     rules = rules_of(spark, data_dir)
-    store = output_dir(spark, "clean_versions", data_dir, lasting=True) + f"/{spark.sparkContext.applicationId}"
-    earlier = export_of(spark, data_dir)
-    later = export_of(spark, data_dir, "complaint_refresh")
-    base = merge_into_store(spark, store, earlier, rules, 0)
-    merged = merge_into_store(spark, store, later, rules, 1)
-    if log.isEnabledFor(logging.INFO):
-        before = base.select("id")
-        changed = merged.where(F.col(f"{rf.VERSION}._rank") == 1).select("id")
-        added = changed.join(before, "id", "left_anti").count()
-        log.info("ids updated: %d, ids added: %d", changed.count() - added, added)
+    store = output_dir(spark, "clean_versions", data_dir, lasting=True)
+    base = merge_into_store(spark, store, export_of(spark, data_dir), rules, 0)
+    merged = merge_into_store(spark, store, export_of(spark, data_dir, "complaint_refresh"), rules, 1)
+    before = base.select("id", F.xxhash64(rf.VERSION).alias("before"))
+    added = F.col("before").isNull()
+    compared = merged.join(before, "id", "left").agg(
+        F.count_if(added).alias("ids_added"), F.count_if(~added & (F.col("before") != F.xxhash64(rf.VERSION))).alias("ids_updated")
+    )
+    write_report(compared, output_dir(spark, "refresh_upsert", data_dir), "ids")
     return rf.to_clean(merged, rules)
 
 
