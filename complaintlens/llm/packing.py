@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from complaintlens.llm.tokens import TextEncoder
+from complaintlens.llm.tokens import text_encoder
 
 SCHEMA = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 
@@ -75,7 +75,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple[int, int, np.ndarray]] = []
         held = 0

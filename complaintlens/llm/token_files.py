@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from complaintlens.llm.tokens import TextEncoder
+from complaintlens.llm.tokens import text_encoder
 
 BLOCK_IDS = 500_000
 BLOCKS = "part int, block int, start long, n_ids long, id_bytes int, doc_ids binary, boundaries binary, ids binary"
@@ -89,7 +89,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, p
     parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer)
+        encoder = text_encoder(tokenizer)
         width = 2 if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         part, block, start = TaskContext.get().partitionId(), 0, 0

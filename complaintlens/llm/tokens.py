@@ -2,13 +2,14 @@
 
 A tokenizer whose split pattern never joins characters across white space gives a text the ids
 of its words one after another. So words, each with the single space before it, go to the
-tokenizer once per task and later ones are looked up.
+tokenizer once per worker process and later ones are looked up.
 """
 
 from __future__ import annotations
 
 import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -62,11 +63,12 @@ class TextEncoder(dict):
                 word = word.replace(" ", _SPACE)
             else:
                 word = word.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-            self.ids.extend([t.id for t in self.merge(word)])
+            ids = [t.id for t in self.merge(word)]
             if mark:
-                self.ids.extend([t.id for t in self.merge(mark)])
+                ids += [t.id for t in self.merge(mark)]
         else:
-            self.ids.extend(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+            ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
+        self.ids.extend(ids)
         self.ends.append(len(self.ids))
         self[piece] = number = len(self.ends) - 2
         return number
@@ -84,3 +86,9 @@ class TextEncoder(dict):
         counts = edges[which + 1] - edges[which]
         ends = np.cumsum(counts)
         return np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(edges[which] - ends + counts, counts) + np.arange(ends[-1])]
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a worker process, which its later tasks go on with."""
+    return TextEncoder(path)
