@@ -8,7 +8,6 @@ lines between the two are kept, short ones too.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,15 +24,25 @@ STRIPPED = frozenset("head script style noscript template iframe object svg canv
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in class, id or role that mark page furniture anywhere.
-FURNITURE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies menu nav navbar navigation newsletter notice notices popup promo promotion related respond share sharing sidebar social sponsor sponsored subscribe widget".split())
+#: Names in class, id or role that mark page furniture anywhere. Only whole names count: "has-sidebar" says something about a wrapper.
+FURNITURE = frozenset("ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies menu nav navbar navigation newsletter notice notices popup promo promotion related respond share sharing sidebar social sponsor sponsored subscribe widget ad-banner ad-container ad-slot cookie-banner cookie-consent cookie-notice main-menu main-nav related-articles related-posts share-buttons social-links social-share widget-area".split())
 #: And those that do so outside an article only.
-PAGE_FURNITURE = FURNITURE | frozenset("complementary contentinfo copyright footer header masthead search topbar".split())
-_WORDS = re.compile(r"[a-z]+")
+PAGE_FURNITURE = FURNITURE | frozenset("complementary contentinfo copyright footer header masthead search topbar page-footer page-header site-footer site-header".split())
+
+
+class _Element:
+    """An open or closed element and the lines ``first`` to ``last`` (exclusive) that it holds."""
+
+    def __init__(self, tag: str, first: int, within: bool):
+        self.tag, self.first, self.within = tag, first, within
+        self.last, self.depth = first, 1
+
+    def holds(self, other: _Element) -> bool:
+        return self.first <= other.first and other.last <= self.last
 
 
 class _Lines(HTMLParser):
-    """Collects the lines of a page outside stripped elements."""
+    """Collects the lines of a page outside stripped elements, and the elements named as furniture."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -42,6 +51,9 @@ class _Lines(HTMLParser):
         self.article = 0
         self.skipped = ""
         self.depth = 0
+        self.open: list[_Element] = []
+        self.named: list[_Element] = []
+        self.articles: list[_Element] = []
 
     def break_line(self) -> None:
         text = " ".join("".join(self.line).split())
@@ -53,16 +65,54 @@ class _Lines(HTMLParser):
         self.break_line()
         self.lines += [("", self.article > 0)] * WINDOW
 
-    def _stripped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("html", "body", "article", "main"):
-            return tag == "article" and self._marked(attrs, FURNITURE)
-        if tag in STRIPPED or tag == "header" and not self.article:
-            return True
-        return self._marked(attrs, FURNITURE if self.article else PAGE_FURNITURE)
+    def _stripped(self, tag: str) -> bool:
+        return tag in STRIPPED or tag == "header" and not self.article
+
+    def _named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag in ("html", "body", "main"):
+            return False
+        names = FURNITURE if self.article or tag == "article" else PAGE_FURNITURE
+        return any(k in ("class", "id", "role") and v and not names.isdisjoint(v.lower().replace("_", "-").split()) for k, v in attrs)
+
+    def _begin(self, tag: str, kind: list[_Element]) -> None:
+        self.break_line()
+        kind.append(_Element(tag, len(self.lines), any(e.tag == "article" for e in self.open)))
+        self.open.append(kind[-1])
+
+    def _end(self, ended: list[_Element]) -> None:
+        if ended:
+            self.break_line()
+            for element in ended:
+                element.last = len(self.lines)
+            self.open = [e for e in self.open if e not in ended]
 
-    @staticmethod
-    def _marked(attrs: list[tuple[str, str | None]], words: frozenset[str]) -> bool:
-        return any(k in ("class", "id", "role") and v and not words.isdisjoint(_WORDS.findall(v.lower())) for k, v in attrs)
+    def close(self) -> None:
+        super().close()
+        self.break_line()
+        self._end(self.open)
+
+    def without_furniture(self) -> list[tuple[str, bool]]:
+        """The lines, with a gap in place of each element that its name marks as furniture.
+
+        The article is the fullest ``article`` element, or else ``main``. A named element stays if it
+        is or holds the article, or holds most of the page's text and no article stands outside it.
+        """
+        if not self.named:
+            return self.lines
+        sums = np.cumsum([0] + [len(text) for text, _ in self.lines])
+        size = lambda e: int(sums[e.last] - sums[e.first])
+        article = max(self.articles, key=lambda e: (e.tag == "article", size(e)), default=None)
+        if article and not size(article):
+            article = None
+        lines, done = [], 0
+        for e in self.named:
+            if e.first < done or article and e.holds(article):
+                continue
+            if 2 * size(e) > sums[-1] and (e.within or not article or article.tag == "main"):
+                continue
+            lines += self.lines[done : e.first] + [("", False)] * WINDOW
+            done = e.last
+        return lines + self.lines[done:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
@@ -71,13 +121,25 @@ class _Lines(HTMLParser):
                 self.depth += tag == self.skipped
                 return
             self.skipped = ""
+        if tag in VOID:
+            if tag not in INLINE:
+                self.break_line()
+            return
         if tag not in INLINE:
             self.break_line()
-        if tag not in VOID and self._stripped(tag, attrs):
+            self._end([e for e in self.open if e.tag in ("p", "li")])
+        if self._stripped(tag):
             self.gap()
             self.skipped, self.depth = tag, 1
-        elif tag in ("article", "main"):
+            return
+        for e in self.open:
+            e.depth += e.tag == tag
+        if tag in ("article", "main"):
             self.gap()
+        if self._named(tag, attrs):
+            self._begin(tag, self.named)
+        if tag in ("article", "main"):
+            self._begin(tag, self.articles)
             self.article += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -93,6 +155,9 @@ class _Lines(HTMLParser):
             return
         if tag not in INLINE:
             self.break_line()
+        for e in self.open:
+            e.depth -= e.tag == tag
+        self._end([e for e in self.open if not e.depth])
         if tag in ("article", "main") and self.article:
             self.article -= 1
             self.gap()
@@ -112,9 +177,9 @@ def main_text(html: str) -> str:
     parser = _Lines()
     parser.feed(html)
     parser.close()
-    parser.break_line()
-    marked = any(inside and text for text, inside in parser.lines)
-    texts = [text if inside or not marked else "" for text, inside in parser.lines]
+    lines = parser.without_furniture()
+    marked = any(inside and text for text, inside in lines)
+    texts = [text if inside or not marked else "" for text, inside in lines]
     lengths = np.array([0] * (WINDOW - 1) + [len(t) for t in texts] + [0] * WINDOW)
     sums = np.convolve(lengths, np.ones(WINDOW, dtype=np.int64), "valid")  # of the window that ends with each line
     rising = np.diff(np.concatenate([[0], (sums > 0).astype(np.int8)]))

@@ -249,3 +249,11 @@ def test_main_text_of_pages(spark):
     assert extraction.main_text(plain) == "word " * 30 + "end"
     pages = spark.createDataFrame([(1, page, "x"), (2, None, "x"), (3, "", "x"), (4, "short", "x")], "page_id long, html string, text string")
     assert {r.page_id: (r.text, r.n_chars) for r in extraction.extract_text(pages).collect()} == {1: ("One a bc & d e Ti.", 18), 2: ("", 0), 3: ("", 0), 4: ("short", 5)}
+
+
+def test_names_of_wrappers_do_not_lose_the_article():
+    text = "word " * 30 + "end"
+    for wrapper in ("div class='content has-sidebar'", "div class='elementor-widget'", "article class='post category-social'", "article class='post social'", "div class='widget'", "main class='menu'"):
+        tag = wrapper.split()[0]
+        assert extraction.main_text(f"<body><{wrapper}><p>{text}</p></{tag}><div class='social'>follow</div></body>") == text
+        assert extraction.main_text(f"<div id='sidebar'><article><p>{text}</p><p class='share'>tell</p></article></div><div class='comments'>{text * 3}</div>") == text
