@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from complaintlens.llm.arrow_text import LINES, Slice, mix, segment_ids, slices
+from complaintlens.llm.arrow_text import LINES, SPACED, Slice, mix, segment_ids, slices
 from complaintlens.sources.tables import materialize
 
 #: So many places, about 10 MB, are sent to every task.
@@ -54,17 +54,18 @@ def within_edits(a: str, b: str, most: int = 1) -> bool:
 
 
 class _Lines:
-    """The lines of a slice that have at least ``least`` characters."""
+    """The lines of a slice, without those of white space only unless ``blank``."""
 
-    def __init__(self, part: Slice, least: int):
+    def __init__(self, part: Slice, blank: bool = False):
         starts, ends, edges = part.words(LINES)
         owner = segment_ids(edges)
         breaks = np.concatenate([[0], np.cumsum(part.data == 0x0A)])
         self.leads = np.append(np.flatnonzero((part.data & 0xC0) != 0x80), len(part.data))
         first, last = np.searchsorted(self.leads, starts), np.searchsorted(self.leads, ends)
-        long_ = last - first >= least
-        self.starts, self.ends, self.owner = starts[long_], ends[long_], owner[long_]
-        self.first, self.last = first[long_], last[long_]
+        seen = np.concatenate([[0], np.cumsum(SPACED[part.data])])
+        said = (seen[ends] > seen[starts]) | blank
+        self.starts, self.ends, self.owner = starts[said], ends[said], owner[said]
+        self.first, self.last = first[said], last[said]
         self.number = breaks[self.starts] - breaks[part.bounds[self.owner]]
         self.part = part
 
@@ -110,7 +111,7 @@ def _one_out(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), 1 << 14):
-                lines = _Lines(part, 0)
+                lines = _Lines(part, blank=True)
                 keys, owner, own = [], [], []
                 for longer in (0, 1):
                     size = lines.last - lines.first + longer
@@ -135,7 +136,8 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
     """``docs`` without lines that are equal to an earlier line or one edit away from one.
 
     Lines are what ``\\n`` separates; earlier means a smaller ``doc_id``, or the same and further
-    up. Lines of fewer than ``least_chars`` characters stay. A line counts as earlier even if it
+    up. Lines of fewer than ``least_chars`` characters go only if they are equal to an earlier one;
+    lines of white space only stay. A line counts as earlier even if it
     is removed itself. Adds ``n_lines``, ``n_removed`` and ``n_links``, the number of removed lines
     that differ from all earlier ones; input columns with these names are replaced. Null texts
     stay null, with no lines.
@@ -149,7 +151,7 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for part in slices(batch.column("text")):
-                lines = _Lines(part, least_chars)
+                lines = _Lines(part)
                 n = len(lines.starts)
                 pairs = pa.array(np.arange(n + 1, dtype=np.int32) * 2)
                 keys = [pa.ListArray.from_arrays(pairs, pa.array(lines.halves(k).ravel().view(np.int64))) for k in (0, 1)]
@@ -161,9 +163,10 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
 
     found = materialize(docs.select("doc_id", "text").mapInArrow(read, LINE_ROWS), "lines")
     lines = materialize(
-        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("letters", "own", "probes")]), "distinct-lines"
+        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("chars", "letters", "own", "probes")]), "distinct-lines"
     )
-    entries = lines.select("line", F.explode("own").alias("key"), F.lit(True).alias("own")).union(lines.select("line", F.explode("probes"), F.lit(False)))
+    searched = lines.where(F.col("chars") >= least_chars)
+    entries = searched.select("line", F.explode("own").alias("key"), F.lit(True).alias("own")).union(searched.select("line", F.explode("probes"), F.lit(False)))
     sizes = materialize(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("any_own")).where("n > 1 AND any_own").select("key", "n"), "shared-halves")
     members = materialize(entries.join(sizes, "key").join(lines.select("line", "first", "letters"), "line"), "half-members")
 

@@ -146,15 +146,20 @@ def test_repeated_lines_equal_comparing_all_lines(spark, crowd):
     for i, t in rows:
         kept = []
         for line in (t or "").split("\n"):
-            if len(line) < 20 or all(edits(line, s) > 1 for s in seen):
+            if not line.strip() or line not in seen and (len(line) < 20 or all(len(s) < 20 or edits(line, s) > 1 for s in seen)):
                 kept.append(line)
-            if len(line) >= 20:
-                seen.append(line)
+            seen.append(line)
         expected[i] = None if t is None else "\n".join(kept)
     got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), crowd=crowd)
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_short_lines_go_if_equal(spark):
+    rows = [(0, "Read more\n \nRead on"), (1, "Read more\n \nRead mare"), (2, "new\nRead more")]
+    got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed, r.n_links) for r in got.collect()} == {0: (rows[0][1], 0, 0), 1: (" \nRead mare", 1, 0), 2: ("new", 1, 0)}
+
+
 def test_shards_are_even_and_gapless(docs, texts, empty):
     rows = sharding.shard_by_bytes(docs, shards=4, parts_per_shard=2).collect()
     assert sorted(r.doc_id for r in rows) == [3 * i for i in range(len(texts))]
