@@ -9,6 +9,7 @@ costs a subtraction and a multiplication. Equal content gives equal hashes in ev
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -108,9 +109,13 @@ class Slice:
         ends = np.flatnonzero(flag & ~after) + 1
         return starts, ends, np.searchsorted(starts, self.bounds)
 
+    @cached_property
+    def _total(self) -> np.ndarray:
+        return running_sum(_BYTE_VALUES[self.data])
+
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each byte span."""
-        return span_hashes(running_sum(_BYTE_VALUES[self.data]), starts, ends)
+        return span_hashes(self._total, starts, ends)
 
 
 def running_sum(values: np.ndarray) -> np.ndarray:

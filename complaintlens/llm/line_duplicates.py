@@ -1,13 +1,15 @@
-"""Remove lines that repeat an earlier line exactly or with one edit.
+"""Remove lines that repeat an earlier line exactly or with a few edits.
 
-Two lines within one edit agree in one of two segments, so each line is indexed by its halves
-and probes the halves of lines as long as itself or one character longer. Candidates are
-verified by a banded bit-parallel edit distance.
+How many edits a near copy may have grows with the length of the line. Of k + 1 segments of a line,
+k edits leave one untouched, so each line is indexed by k + 1 segments and looked up by what stands
+at their places, shifted as far as the edits allow. Candidates are verified by a banded
+bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,25 @@ from complaintlens.sources.tables import materialize
 
 #: So many places, about 10 MB, are sent to every task.
 FEW_PLACES = 200_000
-LINE_ROWS = "line long, doc_id long, line_no long, chars long, letters long, own array<long>, probes array<long>"
+LINE_ROWS = "line long, doc_id long, line_no long, chars long, pairs_a long, pairs_b long, own array<long>, probes array<long>"
+#: A segment is told by one part of it that has at least so many characters.
+LEAST_PART = 10
+
+
+def length_classes(least_chars: int, chars_per_edit: int, most_edits: int) -> list[tuple[int, int, int]]:
+    """``chars, edits, segment``: lines from so many characters on may have so many edits.
+
+    Their segments have ``segment`` characters. Classes of the same number of edits widen by a
+    quarter, so that long lines have long segments.
+    """
+    edits = lambda chars: min(most_edits, max(1, chars // chars_per_edit))
+    found, chars = [], max(2, least_chars)
+    while chars < 1 << 31:
+        k = edits(chars)
+        found.append((chars, k, max(1, chars // (k + 1))))
+        wider = chars + max(1, chars // 4)
+        chars = min(wider, (chars // chars_per_edit + 1) * chars_per_edit) if edits(wider) > k else wider
+    return found
 
 
 def within_edits(a: str, b: str, most: int = 1) -> bool:
@@ -30,6 +50,10 @@ def within_edits(a: str, b: str, most: int = 1) -> bool:
     """
     if abs(len(a) - len(b)) > most:
         return False
+    head = len(commonprefix([a, b]))
+    a, b = a[head:], b[head:]
+    tail = len(commonprefix([a[::-1], b[::-1]]))
+    a, b = a[: len(a) - tail], b[: len(b) - tail]
     band = (1 << (2 * most + 1)) - 1
     states = [1 << most]
     for _ in range(most):
@@ -54,147 +78,149 @@ def within_edits(a: str, b: str, most: int = 1) -> bool:
 
 
 class _Lines:
-    """The lines of a slice, without those of white space only unless ``blank``."""
+    """The lines of a slice, without those of white space only."""
 
-    def __init__(self, part: Slice, blank: bool = False):
+    def __init__(self, part: Slice):
         starts, ends, edges = part.words(LINES)
         owner = segment_ids(edges)
         breaks = np.concatenate([[0], np.cumsum(part.data == 0x0A)])
         self.leads = np.append(np.flatnonzero((part.data & 0xC0) != 0x80), len(part.data))
         first, last = np.searchsorted(self.leads, starts), np.searchsorted(self.leads, ends)
         seen = np.concatenate([[0], np.cumsum(SPACED[part.data])])
-        said = (seen[ends] > seen[starts]) | blank
+        said = seen[ends] > seen[starts]
         self.starts, self.ends, self.owner = starts[said], ends[said], owner[said]
         self.first, self.last = first[said], last[said]
         self.number = breaks[self.starts] - breaks[part.bounds[self.owner]]
         self.part = part
 
-    def letters(self) -> np.ndarray:
-        """For each line, 64 flags of which an edit changes two at most: is a character's count odd?"""
+    def letter_pairs(self) -> list[np.ndarray]:
+        """For each line, 128 flags of which an edit changes four at most: is a letter pair's count odd?"""
         ends = self.part.data[self.leads[1:] - 1].astype(np.uint64)
-        odd = np.uint64(1) << (mix(ends) >> np.uint64(58))
-        totals = np.concatenate([[np.uint64(0)], np.bitwise_xor.accumulate(odd)]) if len(odd) else np.zeros(1, np.uint64)
-        return totals[self.last] ^ totals[self.first]
-
-    def halves(self, longer: int) -> np.ndarray:
-        """Hashes of what has to equal the first and the second half of a line ``longer`` characters longer."""
-        size = self.last - self.first + longer
-        cut = size // 2
-        keys = [
-            (self.part.hashes(self.leads[self.first], self.leads[self.first + cut]), 0),
-            (self.part.hashes(self.leads[self.first + cut - longer], self.leads[self.last]), 1),
-        ]
-        return np.stack([mix(k ^ mix((size * 2 + i).astype(np.uint64))) for k, i in keys], axis=1)
+        pairs = mix(ends[:-1] << np.uint64(8) | ends[1:])
+        flags = np.uint64(1) << (pairs >> np.uint64(58))
+        found = []
+        for half in (0, 1):
+            odd = np.where(pairs & np.uint64(1) == half, flags, np.uint64(0))
+            totals = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(odd)]) if len(odd) else np.zeros(1, np.uint64)
+            found.append(totals[self.last - 1] ^ totals[self.first])
+        return found
+
+    def segments(self, classes: list[tuple[int, int, int]]) -> tuple[pa.Array, pa.Array]:
+        """For each line the keys of its own segments, and those by which it finds shorter or equally long lines.
+
+        If k edits lead from a line to a longer one, some segment i is untouched, with i edits before
+        it and k - i at most behind it; that bounds the shift. A segment's key is the least hash of
+        its parts, which neighbouring shifts mostly share.
+        """
+        size = self.last - self.first
+        found: list[tuple[list, list]] = [([], []), ([], [])]
+        for n, (chars, k, segment) in enumerate(classes):
+            end = classes[n + 1][0] if n + 1 < len(classes) else 1 << 62
+            rows = np.flatnonzero((size >= chars) & (size < end + k))
+            if not len(rows):
+                continue
+            slack = max(0, min(segment - LEAST_PART, max(8, segment // 2)))
+            for i in range(k + 1):
+                before = min(i, k - i, i * segment)
+                at = np.arange(i * segment - before, i * segment + i + slack + 1)
+                at = self.first[rows, None] + np.minimum(at, size[rows, None] - segment + slack)
+                parts = self.part.hashes(self.leads[at], self.leads[at + segment - slack])
+                keys = mix(np.lib.stride_tricks.sliding_window_view(parts, slack + 1, axis=1).min(axis=2) + np.uint64(n << 8 | i))
+                own = size[rows] < end
+                found[0][0].append(rows[own])
+                found[0][1].append(keys[own, before])
+                new = np.ones(keys.shape, dtype=bool)
+                new[:, 1:] = keys[:, 1:] != keys[:, :-1]
+                new &= (keys != keys[:, before, None]) | ~own[:, None]
+                found[1][0].append(rows[np.nonzero(new)[0]])
+                found[1][1].append(keys[new])
+        return tuple(self._listed(*x) for x in found)
+
+    def _listed(self, rows: list[np.ndarray], keys: list[np.ndarray]) -> pa.Array:
+        row = np.concatenate([np.zeros(0, np.int64), *rows])
+        edges = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(self.first)))])
+        values = np.concatenate([np.zeros(0, np.uint64), *keys])[np.argsort(row, kind="stable")]
+        return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
 def _chosen_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """``line, first, text`` of the lines at ``places(line, first)``, where first is ``doc_id, line_no``.
+    """``first, text`` of the lines at ``places(first)``, where first is ``doc_id, line_no``.
 
     Few places go to where the documents are; beyond ``FEW_PLACES`` the documents are joined by id.
     """
     places = materialize(places, "line-places")
-    wanted = places.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list(F.struct("line", "first")).alias("wanted"))
+    wanted = places.groupBy(F.col("first.doc_id").alias("doc_id")).agg(F.collect_list("first").alias("wanted"))
     if places.count() <= FEW_PLACES:
         wanted = F.broadcast(wanted)
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-    return rows.select("w.line", "w.first", F.get("lines", F.col("w.first.line_no").cast("int")).alias("text"))
+    rows = docs.select("doc_id", "text").join(wanted, "doc_id").select(F.split("text", "\n").alias("lines"), F.explode("wanted").alias("first"))
+    return rows.select("first", F.get("lines", F.col("first.line_no").cast("int")).alias("text"))
 
 
-def _one_out(texts: DataFrame) -> DataFrame:
-    """Links among lines of crowded buckets, found without comparing them in pairs.
-
-    A line gives a key for each character left out, and for each place where a character may be
-    missing from it. Lines that share such a key are one edit apart, so the earliest one of a key
-    is all that the others need.
-    """
+def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of ``pairs(early, late, most)`` whose lines are at most ``most`` edits apart."""
+    pairs = materialize(pairs.distinct(), "line-pairs")
+    places = pairs.select(F.col("early").alias("first")).union(pairs.select("late")).distinct()
+    texts = materialize(_chosen_lines(docs, places), "line-texts")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), 1 << 14):
-                lines = _Lines(part, blank=True)
-                keys, owner, own = [], [], []
-                for longer in (0, 1):
-                    size = lines.last - lines.first + longer
-                    row = np.repeat(np.arange(len(size)), size)
-                    out = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-                    at = lines.first[row] + out
-                    left = part.hashes(lines.leads[lines.first[row]], lines.leads[at])
-                    right = part.hashes(lines.leads[at + 1 - longer], lines.leads[lines.last[row]])
-                    keys.append(mix(left ^ mix(right ^ mix((size[row] << 20 | out).astype(np.uint64)))))
-                    owner.append(lines.owner[row])
-                    own.append(np.full(len(row), longer == 0))
-                at = pa.array(part.first + np.concatenate(owner))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view(np.int64)), batch.column("line").take(at), batch.column("first").take(at), pa.array(np.concatenate(own))], names=["key", "line", "first", "own"])
-
-    found = texts.select("line", "first", "text").mapInArrow(run, "key long, line long, first struct<doc_id:long,line_no:long>, own boolean")
-    found = materialize(found, "one-out")
-    earliest = found.groupBy("key").agg(F.min("first").alias("other"), F.count("*").alias("n"), F.max("own").alias("own")).where("n > 1 AND own")
-    return found.join(earliest.select("key", "other"), "key").where("other < first").select("line", "other")
-
-
-def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1000) -> DataFrame:
-    """``docs`` without lines that are equal to an earlier line or one edit away from one.
+            near = [within_edits(x.as_py(), y.as_py(), most.as_py()) for x, y, most in zip(batch.column("x"), batch.column("y"), batch.column("most"))]
+            yield batch.select(["late"]).filter(pa.array(near, pa.bool_()))
+
+    both = pairs.join(texts.select(F.col("first").alias("early"), F.col("text").alias("x")), "early").join(texts.select(F.col("first").alias("late"), F.col("text").alias("y")), "late")
+    return materialize(both.select("late", "most", "x", "y").mapInArrow(verify, "late struct<doc_id:long,line_no:long>").distinct(), "linked-lines")
+
+
+def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 10, chars_per_edit: int = 12, most_edits: int = 8) -> DataFrame:
+    """``docs`` without lines that are equal to an earlier line or a few edits away from one.
 
     Lines are what ``\\n`` separates; earlier means a smaller ``doc_id``, or the same and further
-    up. Lines of fewer than ``least_chars`` characters go only if they are equal to an earlier one;
-    lines of white space only stay. A line counts as earlier even if it
-    is removed itself. Adds ``n_lines``, ``n_removed`` and ``n_links``, the number of removed lines
-    that differ from all earlier ones; input columns with these names are replaced. Null texts
-    stay null, with no lines.
-
-    Equal lines are compared as one. A half that more than ``crowd`` different lines share is not
-    joined in pairs: there each line is looked up with one character left out.
+    up. The shorter of two lines allows one edit for each ``chars_per_edit`` characters, at least
+    one and at most ``most_edits``. Lines of fewer than ``least_chars`` characters go only if they
+    are equal to an earlier one; lines of white space only stay. A line counts as earlier even if
+    it is removed itself. Adds ``n_lines``, ``n_removed`` and ``n_links``, the number of removed
+    lines that differ from all earlier ones; input columns with these names are replaced. Null
+    texts stay null, with no lines.
+
+    Equal lines are compared as one. Where more than ``crowd`` different lines share a segment, they
+    are compared with the earliest of them first, and only those that differ from it with all.
     """
     rest = docs.select(*[f"`{c}`" for c in docs.columns if c not in ("n_lines", "n_removed", "n_links")])
+    classes = length_classes(least_chars, chars_per_edit, most_edits)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             for part in slices(batch.column("text")):
                 lines = _Lines(part)
-                n = len(lines.starts)
-                pairs = pa.array(np.arange(n + 1, dtype=np.int32) * 2)
-                keys = [pa.ListArray.from_arrays(pairs, pa.array(lines.halves(k).ravel().view(np.int64))) for k in (0, 1)]
                 hashes = part.hashes(lines.starts, lines.ends).view(np.int64)
+                pairs = [x.view(np.int64) for x in lines.letter_pairs()]
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, (hashes, ids[part.first : part.last][lines.owner], lines.number, lines.last - lines.first, lines.letters().view(np.int64))), *keys],
+                    [*map(pa.array, (hashes, ids[part.first : part.last][lines.owner], lines.number, lines.last - lines.first, *pairs)), *lines.segments(classes)],
                     names=[c.split()[0] for c in LINE_ROWS.split(", ")],
                 )
 
     found = materialize(docs.select("doc_id", "text").mapInArrow(read, LINE_ROWS), "lines")
+    about = ["chars", "pairs_a", "pairs_b"]
     lines = materialize(
-        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("chars", "letters", "own", "probes")]), "distinct-lines"
+        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in (*about, "own", "probes")]), "distinct-lines"
     )
-    searched = lines.where(F.col("chars") >= least_chars)
-    entries = searched.select("line", F.explode("own").alias("key"), F.lit(True).alias("own")).union(searched.select("line", F.explode("probes"), F.lit(False)))
-    sizes = materialize(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("any_own")).where("n > 1 AND any_own").select("key", "n"), "shared-halves")
-    members = materialize(entries.join(sizes, "key").join(lines.select("line", "first", "letters"), "line"), "half-members")
-
-    few = members.where(F.col("n") <= crowd)
-    a, b = few.where("own").alias("a"), few.alias("b")
-    pairs = (
-        a.join(b, F.expr("a.key = b.key AND a.line <> b.line AND (NOT b.own OR a.line < b.line) AND bit_count(a.letters ^ b.letters) <= 2"))
-        .select(F.least("a.first", "b.first").alias("early"), F.greatest("a.first", "b.first").alias("late"))
-        .distinct()
-    )
-    pairs = materialize(pairs, "line-pairs")
-    places = pairs.select(F.col("early").alias("first")).union(pairs.select("late")).distinct()
-    texts = materialize(_chosen_lines(docs, places.select(F.lit(0).alias("line"), "first")), "line-texts").select("first", "text")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [within_edits(x.as_py(), y.as_py()) for x, y in zip(batch.column("x"), batch.column("y"))]
-            yield batch.select(["early", "late"]).filter(pa.array(near, pa.bool_()))
-
-    both = pairs.join(texts.select(F.col("first").alias("early"), F.col("text").alias("x")), "early").join(texts.select(F.col("first").alias("late"), F.col("text").alias("y")), "late")
-    place = "struct<doc_id:long,line_no:long>"
-    links = both.select("early", "late", "x", "y").mapInArrow(verify, f"early {place}, late {place}")
-    links = links.join(lines.select(F.col("first").alias("late"), "line"), "late").select("line", F.col("early").alias("other"))
-    crowded = members.where(F.col("n") > crowd).select("line", "first").distinct()
-    links = links.union(_one_out(_chosen_lines(docs, crowded)))
-
-    earlier = links.groupBy("line").agg(F.min("other").alias("other"))
-    doubtful = lines.select("line", "first", "copies").join(earlier, "line", "left").where("copies > 1 OR other IS NOT NULL")
+    entries = lines.select("line", F.explode("own").alias("key"), F.lit(True).alias("own")).union(lines.select("line", F.explode("probes"), F.lit(False)))
+    sizes = materialize(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("any_own")).where("n > 1 AND any_own").select("key", "n"), "shared-segments")
+    members = materialize(entries.join(sizes, "key").join(lines.select("line", "first", *about), "line"), "segment-members")
+
+    most = f"least({most_edits}, greatest(1, least(a.chars, b.chars) div {chars_per_edit}))"
+    near = F.expr(f"abs(a.chars - b.chars) <= {most} AND bit_count(a.pairs_a ^ b.pairs_a) + bit_count(a.pairs_b ^ b.pairs_b) <= 4 * {most}")
+    ends = [F.least("a.first", "b.first").alias("early"), F.greatest("a.first", "b.first").alias("late"), F.expr(most).alias("most")]
+    crowded = members.where(F.col("n") > crowd)
+    earliest = crowded.groupBy("key").agg(F.min(F.struct("first", *about)).alias("e")).select("key", "e.*")
+    linked = _verified(docs, crowded.alias("a").join(earliest.alias("b"), "key").where(F.col("a.first") != F.col("b.first")).where(near).select(*ends))
+    open_ = members.join(linked.select(F.col("late").alias("first")), "first", "left_anti")
+    pairs = open_.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & F.expr("b.first < a.first AND (a.own OR b.own)") & near).select(*ends)
+    links = linked.union(_verified(docs, pairs))
+    links = links.join(lines.select(F.col("first").alias("late"), "line"), "late").select("line", F.col("late").alias("other"))
+
+    doubtful = lines.select("line", "first", "copies").join(links.distinct(), "line", "left").where("copies > 1 OR other IS NOT NULL")
     gone = (
         found.select("line", F.struct("doc_id", "line_no").alias("place"))
         .join(materialize(doubtful.select("line", "first", F.col("other").isNotNull().alias("linked")), "repeated-lines"), "line")

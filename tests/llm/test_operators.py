@@ -6,6 +6,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,7 +136,7 @@ def test_banded_distance_equals_the_full_table():
 @pytest.mark.parametrize("crowd", [1000, 1])
 def test_repeated_lines_equal_comparing_all_lines(spark, crowd):
     r = random.Random(2)
-    lines = ["".join(r.choice("abcé ") for _ in range(r.randint(20, 40))) for _ in range(8)]
+    lines = ["".join(r.choice("abcé ") for _ in range(r.randint(20, 40))) for _ in range(8)] + ["".join(r.choice("abcdefgé ") for _ in range(n)) for n in (41, 59, 80, 100, 161, 203)]
 
     def changed(s):
         i = r.randrange(len(s))
@@ -146,7 +147,7 @@ def test_repeated_lines_equal_comparing_all_lines(spark, crowd):
     for i, t in rows:
         kept = []
         for line in (t or "").split("\n"):
-            if not line.strip() or line not in seen and (len(line) < 20 or all(len(s) < 20 or edits(line, s) > 1 for s in seen)):
+            if not line.strip() or line not in seen and (len(line) < 20 or all(len(s) < 20 or edits(line, s) > max(1, min(8, len(line) // 12, len(s) // 12)) for s in seen)):
                 kept.append(line)
             seen.append(line)
         expected[i] = None if t is None else "\n".join(kept)
@@ -154,6 +155,29 @@ def test_repeated_lines_equal_comparing_all_lines(spark, crowd):
     assert {r.doc_id: r.text for r in got.collect()} == expected
 
 
+def test_segments_find_all_near_lines():
+    r = random.Random(5)
+    classes = line_duplicates.length_classes(20, 12, 8)
+    for _ in range(600):
+        a = b = "".join(r.choice("abcdeé ") for _ in range(r.choice([20, 39, 41, 60, 99, 101, 159, 161, 200, 251, 700]))) + "a"
+        for _ in range(min(8, len(a) // 12)):
+            i = r.randrange(len(b))
+            b = b[:i] + r.choice(["", "x", "x" + b[i]]) + b[i + 1 :]
+        near = min(len(a), len(b))
+        if near < 20 or edits(a, b) > max(1, min(8, near // 12)):
+            continue
+        part = next(line_duplicates.slices(pa.array([a, b])))
+        own, probes = (x.to_pylist() for x in line_duplicates._Lines(part).segments(classes))
+        assert set(own[0]) & {*own[1], *probes[1]} or set(own[1]) & {*own[0], *probes[0]}
+
+
+def test_a_changed_word_is_a_near_copy(spark):
+    line = "Please read all of the terms and conditions of this service before you open an account with us, and keep a copy of them."
+    rows = [(0, line), (1, line.replace("account", "office")), (2, line.replace("terms and conditions", "many good reasons"))]
+    got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.n_links for r in got.collect()} == {0: 0, 1: 1, 2: 0}
+
+
 def test_short_lines_go_if_equal(spark):
     rows = [(0, "Read more\n \nRead on"), (1, "Read more\n \nRead mare"), (2, "new\nRead more")]
     got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
