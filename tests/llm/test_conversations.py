@@ -7,6 +7,7 @@ from functools import cache
 import pytest
 
 from complaintlens.llm.conversation_repair import Edit, audit_conversations, comes_first, repair_conversations
+from complaintlens.llm.prefix_trie import shared_beginnings
 
 TURNS = "conv_id long, turn long, role string, text string, place string, step int"
 NEXT = {"": "user", "s": "user", "u": "assistant", "a": "user"}
@@ -99,3 +100,47 @@ def test_order_of_repairs_survives_colliding_hashes():
                 edit.code = 7
                 edit = edit.above[0]
         assert comes_first(a, b) == (x < y)
+
+
+ARRAYS = "conv_id long, turns array<struct<role:string,text:string>>, parent string, path string"
+
+
+def beginnings(conversations):
+    """Every node of the tree of beginnings, straight from the definition."""
+    members = {}
+    for c, turns in conversations.items():
+        for depth in range(len(turns) + 1):
+            members.setdefault(turns[:depth], []).append(c)
+    found = {}
+    for node, ids in members.items():
+        below = [x for x in members if x[: len(node)] == node]
+        leaf = lambda x: not any(len(y) == len(x) + 1 and y[: len(x)] == x for y in below)
+        ends = sorted(c for c in ids if conversations[c] == node)
+        found[min(ids), len(node)] = (
+            min(members[node[:-1]]) if node else None,
+            len(ids),
+            sum(len(x) == len(node) + 1 for x in below),
+            sum(map(leaf, below)),
+            sum((len(members[x]) - 1) * len((x[-1][1] or "").encode()) for x in below if x),
+            hashlib.sha256(",".join(map(str, ends)).encode()).hexdigest(),
+        )
+    return found
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 40])
+def test_beginnings_of_conversations(spark, ranges):
+    r = random.Random(ranges)
+    turns = [("user", "Hi."), ("user", "Hé"), ("assistant", ""), ("a", "b"), ("", "ab")]
+    conversations = {c * 3000: tuple(r.choice(turns[: 2 + c % 4]) for _ in range(r.choice([0, 1, 2, 3, 3, 9]))) for c in range(120)}
+    conversations |= {c: (turns[0],) * 5 for c in range(1, 60)}  # one conversation that many repeat
+    conversations[7] = (turns[0],) * 60
+    rows = [(c, list(t), "x", "y") for c, t in conversations.items()]
+    got = shared_beginnings(spark.createDataFrame(rows + rows[:9], ARRAYS).repartition(4), ranges).collect()
+    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == beginnings(conversations)
+    assert len(got) == len({(r.conv_id, r.depth) for r in got})
+
+
+def test_beginnings_of_null_and_no_turns(spark):
+    got = shared_beginnings(spark.createDataFrame([(4, None, None, None), (2, [], None, None), (None, [("user", "x")], None, None), (9, [(None, None)], None, None)], ARRAYS)).collect()
+    assert {(r.conv_id, r.depth): tuple(r)[2:] for r in got} == beginnings({4: (), 2: (), 9: ((None, None),)})
+    assert shared_beginnings(spark.createDataFrame([], ARRAYS)).count() == 0
