@@ -17,6 +17,7 @@ from complaintlens.llm.language import detect_language, train_language_model
 from complaintlens.llm.line_duplicates import remove_repeated_lines
 from complaintlens.llm.near_duplicates import near_duplicates
 from complaintlens.llm.packing import pack_documents
+from complaintlens.llm.personal_data import KINDS, find_personal_data, train_personal_data_model
 from complaintlens.llm.quality import apply_quality_rules, train_quality_model
 from complaintlens.llm.repeats import remove_repeats
 from complaintlens.llm.sharding import shard_by_bytes
@@ -109,3 +110,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page."""
     return extract_text(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data: counts and places of the rules' finds, and all places."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = find_personal_data(docs, train_personal_data_model(docs))
+    ruled = F.filter("spans", lambda s: s.ruled)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
+    count = lambda kind: F.size(F.filter(ruled, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(F.encode(listed(ruled), "UTF-8"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
