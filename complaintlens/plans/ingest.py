@@ -26,7 +26,7 @@ from complaintlens.operators.prepare import (
 from complaintlens.plans.common import SCOPED_SQL, export_of, output_dir, table_path, write_report
 from complaintlens.plans.quality import MISSING_COLUMNS
 from complaintlens.sources.code_lists import Rules, load_rules
-from complaintlens.sources.csv_files import EXPORT_COLUMNS, line_audit, read_raw_csv, write_export_csv
+from complaintlens.sources.csv_files import EXPORT_COLUMNS, line_audit, read_raw_csv, write_export_parts
 from complaintlens.sources.tables import write_table
 
 CATEGORY_COLUMNS = {
@@ -233,10 +233,10 @@ UNION ALL SELECT 'flags_vs_clean', CAST(c.n AS BIGINT), CAST(c.n AS BIGINT), tru
 
 
 def csv_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the export as one RFC 4180 CSV file, read it back, and count lines against records."""
+    """Write the export as one RFC 4180 CSV file in parts, and count its lines against its records."""
     out = output_dir(spark, "export_csv", data_dir)
-    write_export_csv(export_of(spark, data_dir).select(*EXPORT_COLUMNS), out)
-    return line_audit(spark, out)
+    write_export_parts(export_of(spark, data_dir).select(*EXPORT_COLUMNS), out)
+    return line_audit(spark, out, joined=True)
 
 
 CSV_LINE_AUDIT_SQL = """

@@ -7,6 +7,7 @@ from complaintlens.sources.csv_files import (
     read_raw_csv,
     standardize_columns,
     write_export_csv,
+    write_export_parts,
     line_audit,
 )
 
@@ -21,5 +22,6 @@ __all__ = [
     "read_raw_csv",
     "standardize_columns",
     "write_export_csv",
+    "write_export_parts",
     "line_audit",
 ]

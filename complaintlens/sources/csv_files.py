@@ -1,9 +1,8 @@
 """Headed, multi-line CSV exports: reading, header matching, writing and line audits.
 
-A quoted CSV field may hold commas, doubled quotes and line breaks, so a record can span
-several physical lines. Such a file cannot be split safely at arbitrary byte offsets, so
-Spark reads each ``multiLine`` file in one task; large exports should arrive as many files
-(or be converted to Parquet once) to read in parallel.
+A quoted CSV field may hold commas, doubled quotes and line breaks, so a record can span several
+physical lines. Files in UTF-8 are cut into ranges all the same and read by many tasks (see
+``csv_ranges``).
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from complaintlens.sources.csv_ranges import file_ranges, read_records
+
 # The 16 export fields, in export order, under their snake_case names.
 EXPORT_COLUMNS = (
     "complaint_id",
@@ -110,76 +111,60 @@ def read_raw_csv(
     encoding: str = "utf-8",
     na_values: Sequence[str] = (),
     aliases: Mapping[str, str] = HEADER_ALIASES,
+    joined: bool = False,
 ) -> DataFrame:
     """Read a headed CSV export with every field as text.
 
     Quoted fields may hold separators, doubled quotes and line breaks. Leading and trailing
     spaces and leading zeros are kept. Fields equal to one of ``na_values`` become null.
+    ``joined`` files are parts of one, as ``write_export_parts`` makes them: only the first has a
+    header. Files in other encodings than UTF-8 are read whole, each by one task.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("sep", sep)
-        .option("encoding", encoding)
-        .option("inferSchema", False)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
+    form = {"sep": sep, "quote": '"', "escape": '"', "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    whole = spark.read.options(**form, header=True, multiLine=True, encoding=encoding).csv(f"{path}/part-00000*" if joined else path)
+    if encoding.lower().replace("-", "") == "utf8":
+        fields = ", ".join(f"`{c.replace('`', '``')}` string" for c in whole.columns)
+        # Records outgrow the parser's usual limit only where it is lifted.
+        raw = read_records(spark, path, joined).select(F.from_csv("record", fields, form | {"maxCharsPerColumn": "-1"}).alias("r")).select("r.*")
+    else:
+        raw = whole
     df = standardize_columns(raw, aliases)
     keep = list(columns) if columns is not None else list(EXPORT_COLUMNS)
     df = df.select(*[F.col(c).cast("string").alias(c) for c in keep])
     return null_tokens(df, na_values)
 
 
+_WRITTEN = {"quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "encoding": "utf-8"}
+
+
 def write_export_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """Write rows as headed UTF-8 CSV in RFC 4180 style.
 
     Fields holding a comma, quote, CR or LF are quoted with inner quotes doubled; records end
-    with LF; spaces are written as they are. ``single_file`` gives one file (for hand-off);
+    with LF; spaces are written as they are. ``single_file`` gives one file, which one task writes;
     otherwise each partition writes its own file.
     """
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("lineSep", "\n")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("encoding", "utf-8")
-        .csv(path)
-    )
+    (df.coalesce(1) if single_file else df).write.mode("overwrite").options(**_WRITTEN, header=True).csv(path)
     return path
 
 
-def line_audit(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
-    """Physical lines (LF count, less the header) against parsed records of a CSV export.
+def write_export_parts(df: DataFrame, path: str) -> str:
+    """Write one headed CSV file in parts, as many tasks as there are: joined in name order they are that file."""
+    header = df.sparkSession.createDataFrame([tuple(df.columns)], ", ".join(f"`{c}` string" for c in df.columns)).coalesce(1)
+    header.union(df).write.mode("overwrite").options(**_WRITTEN, header=False).csv(path)
+    return path
 
-    The difference is the number of line breaks inside quoted fields. One output row.
+
+def line_audit(spark: SparkSession, path: str, header: bool = True, joined: bool = False) -> DataFrame:
+    """Physical lines (LF count, less the headers) against parsed records of a CSV export in UTF-8.
+
+    The difference is the number of line breaks inside quoted fields. One output row. Many tasks
+    count one file.
     """
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .text(path)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("lines").alias("k"), "n")
-    )
-    records = (
-        read_raw_csv(spark, path, columns=["product"])
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(F.lit("records").alias("k"), "n")
-    )
-    both = lines.unionByName(records).agg(
-        F.max(F.when(F.col("k") == "lines", F.col("n"))).alias("lines"),
-        F.max(F.when(F.col("k") == "records", F.col("n"))).alias("records"),
-    )
-    skip = 1 if header else 0
-    return both.select(
-        (F.col("lines") - F.lit(skip)).cast("bigint").alias("physical_lines"),
-        F.col("records").cast("bigint").alias("records"),
-        (F.col("lines") - F.lit(skip) - F.col("records")).cast("bigint").alias("extra_lines"),
+    skip = F.count_if("headed") if header else F.lit(0)
+    lines, records = (F.coalesce(F.sum(c), F.lit(0)) - skip for c in ("lines", "records"))
+    return file_ranges(spark, path, joined).agg(
+        lines.cast("bigint").alias("physical_lines"),
+        records.cast("bigint").alias("records"),
+        (lines - records).cast("bigint").alias("extra_lines"),
     )

@@ -1,5 +1,8 @@
 """CSV exports survive a write-read round trip, and line audits count embedded line breaks."""
 
+import csv
+import random
+
 import pytest
 
 from complaintlens.sources.csv_files import (
@@ -8,7 +11,9 @@ from complaintlens.sources.csv_files import (
     read_raw_csv,
     standardize_columns,
     write_export_csv,
+    write_export_parts,
 )
+from complaintlens.sources.csv_ranges import file_ranges
 
 
 def awkward_rows():
@@ -88,3 +93,50 @@ def test_build_subset_from_csv_matches_parquet_route(spark, data_root, tmp_path)
     assert sorted(map(str, from_csv.collect())) == sorted(map(str, from_parquet.collect()))
     again = build_subset_from_csv(spark, csv_dir, rules_path, str(tmp_path / "subset_csv"))
     assert again.count() == from_parquet.count()
+
+
+@pytest.fixture
+def small_ranges(spark):
+    """Files are cut every few bytes, so that fields lie across many ranges."""
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+
+    def cut(n):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(n))
+
+    yield cut
+    for k, v in old.items():
+        spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+@pytest.mark.parametrize("size", [37, 1000])
+def test_many_tasks_read_one_file(spark, tmp_path, small_ranges, size, end):
+    r = random.Random(size)
+    pieces = ["a", ",", '"', "\n", "\n\n", " ", "ü", "text that goes on", '""', "x"]
+    rows = [[str(i), "Mortgage", "".join(r.choice(pieces) for _ in range(r.choice([0, 1, 4, 30]))), "z"] for i in range(60)]
+    path = tmp_path / "export.csv"
+    with open(path, "w", newline="") as f:
+        out = csv.writer(f, lineterminator=end)
+        out.writerows([["Complaint ID", "Product", "Issue", "Broken\nheader"], *rows[:30]])
+        f.write(end)  # a blank line is no record
+        out.writerows(rows[30:])
+    small_ranges(size)
+    got = read_raw_csv(spark, str(path), columns=["complaint_id", "product", "issue"])
+    want = sorted((i, p, text or None) for i, p, text, _ in rows)
+    assert sorted((x[0], x[1], x[2]) for x in got.collect()) == want
+    assert file_ranges(spark, str(path)).count() > 1
+    audit = line_audit(spark, str(path)).first()
+    assert (audit.physical_lines, audit.records) == (path.read_bytes().count(b"\n") - 1, 60)
+
+
+def test_parts_make_one_file(spark, tmp_path, small_ranges):
+    rows = [tuple(r[c] for c in EXPORT_COLUMNS) for r in awkward_rows()] * 9
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in EXPORT_COLUMNS)).repartition(4)
+    folder = write_export_parts(df, str(tmp_path / "parts"))
+    joined = tmp_path / "joined.csv"
+    joined.write_bytes(b"".join(p.read_bytes() for p in sorted((tmp_path / "parts").glob("part-*"))))
+    small_ranges(200)
+    for path, parts in ((folder, True), (str(joined), False)):
+        assert sorted(map(tuple, read_raw_csv(spark, path, joined=parts).collect()), key=str) == sorted(rows, key=str)
+        assert line_audit(spark, path, joined=parts).first() == (45, 27, 18)
