@@ -122,11 +122,11 @@ SELECT category, CAST(n AS BIGINT) AS rows, CAST(timely AS BIGINT) AS timely, ti
 """
 
 
-def templated_outcome_rows(rows: DataFrame, category: str = "Credit reporting") -> DataFrame:
+def templated_outcome_rows(rows: DataFrame, category: str = "Credit reporting", keep: tuple[str, ...] = ()) -> DataFrame:
     """Narratives of one category flagged Templated or Unique by copies within the category.
 
     The category filter comes before copies are counted; rows with a null id are dropped
-    after counting; empty clean texts count as a text.
+    after counting; empty clean texts count as a text. Columns to ``keep`` stay beside the outcomes.
     """
     narr = rows.where((F.col("category") == category) & F.col("has_narrative"))
     flagged = dup.flag_templated(narr)
@@ -135,6 +135,7 @@ def templated_outcome_rows(rows: DataFrame, category: str = "Credit reporting")
         F.when(F.col("mult") >= 2, "Templated").otherwise("Unique").alias("group_label"),
         "outcome3",
         "outcome4",
+        *keep,
     )
 
 
