@@ -13,17 +13,22 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from complaintlens.llm.arrow_text import LINES, SPACED, Slice, mix, segment_ids, slices
 from complaintlens.sources.tables import materialize
 
 #: So many places, about 10 MB, are sent to every task.
 FEW_PLACES = 200_000
-LINE_ROWS = "line long, doc_id long, line_no long, chars long, pairs_a long, pairs_b long, own array<long>, probes array<long>"
+LINE_ROWS = "line long, doc_id long, line_no long, chars long, pairs_a long, pairs_b long"
+SEGMENT_ROWS = "line long, key long, own boolean"
 #: A segment is told by one part of it that has at least so many characters.
 LEAST_PART = 10
+#: A task remembers so many lines at most, about 50 MB, to leave out copies.
+SEEN_LINES = 500_000
 
 
 def length_classes(least_chars: int, chars_per_edit: int, most_edits: int) -> list[tuple[int, int, int]]:
@@ -105,15 +110,15 @@ class _Lines:
             found.append(totals[self.last - 1] ^ totals[self.first])
         return found
 
-    def segments(self, classes: list[tuple[int, int, int]]) -> tuple[pa.Array, pa.Array]:
-        """For each line the keys of its own segments, and those by which it finds shorter or equally long lines.
+    def segments(self, classes: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``row, key, own``: keys of lines' own segments, and those by which they find shorter or equally long lines.
 
         If k edits lead from a line to a longer one, some segment i is untouched, with i edits before
         it and k - i at most behind it; that bounds the shift. A segment's key is the least hash of
         its parts, which neighbouring shifts mostly share.
         """
         size = self.last - self.first
-        found: list[tuple[list, list]] = [([], []), ([], [])]
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, bool))]
         for n, (chars, k, segment) in enumerate(classes):
             end = classes[n + 1][0] if n + 1 < len(classes) else 1 << 62
             rows = np.flatnonzero((size >= chars) & (size < end + k))
@@ -127,20 +132,12 @@ class _Lines:
                 parts = self.part.hashes(self.leads[at], self.leads[at + segment - slack])
                 keys = mix(np.lib.stride_tricks.sliding_window_view(parts, slack + 1, axis=1).min(axis=2) + np.uint64(n << 8 | i))
                 own = size[rows] < end
-                found[0][0].append(rows[own])
-                found[0][1].append(keys[own, before])
+                found.append((rows[own], keys[own, before], np.ones(own.sum(), dtype=bool)))
                 new = np.ones(keys.shape, dtype=bool)
                 new[:, 1:] = keys[:, 1:] != keys[:, :-1]
                 new &= (keys != keys[:, before, None]) | ~own[:, None]
-                found[1][0].append(rows[np.nonzero(new)[0]])
-                found[1][1].append(keys[new])
-        return tuple(self._listed(*x) for x in found)
-
-    def _listed(self, rows: list[np.ndarray], keys: list[np.ndarray]) -> pa.Array:
-        row = np.concatenate([np.zeros(0, np.int64), *rows])
-        edges = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(self.first)))])
-        values = np.concatenate([np.zeros(0, np.uint64), *keys])[np.argsort(row, kind="stable")]
-        return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(values.view(np.int64)))
+                found.append((rows[np.nonzero(new)[0]], keys[new], np.zeros(new.sum(), dtype=bool)))
+        return tuple(map(np.concatenate, zip(*found)))
 
 
 def _chosen_lines(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -195,19 +192,34 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
                 lines = _Lines(part)
                 hashes = part.hashes(lines.starts, lines.ends).view(np.int64)
                 pairs = [x.view(np.int64) for x in lines.letter_pairs()]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, (hashes, ids[part.first : part.last][lines.owner], lines.number, lines.last - lines.first, *pairs)), *lines.segments(classes)],
-                    names=[c.split()[0] for c in LINE_ROWS.split(", ")],
-                )
+                columns = (hashes, ids[part.first : part.last][lines.owner], lines.number, lines.last - lines.first, *pairs)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=[c.split()[0] for c in LINE_ROWS.split(", ")])
 
-    found = materialize(docs.select("doc_id", "text").mapInArrow(read, LINE_ROWS), "lines")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                lines = _Lines(part)
+                hashes = part.hashes(lines.starts, lines.ends)
+                # Of lines that this task had before, the keys are known; a full set starts anew.
+                fresh = np.fromiter((h not in seen for h in hashes.tolist()), dtype=bool, count=len(hashes))
+                fresh[np.setdiff1d(np.arange(len(hashes)), np.unique(hashes, return_index=True)[1])] = False
+                seen = seen if len(seen) < SEEN_LINES else set()
+                seen.update(hashes[fresh].tolist())
+                lines.first, lines.last = lines.first[fresh], lines.last[fresh]
+                rows, keys, own = lines.segments(classes)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[fresh][rows].view(np.int64)), pa.array(keys.view(np.int64)), pa.array(own)], names=["line", "key", "own"])
+
+    texts = docs.select("doc_id", "text")
+    found = materialize(texts.mapInArrow(read, LINE_ROWS), "lines")
     about = ["chars", "pairs_a", "pairs_b"]
-    lines = materialize(
-        found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in (*about, "own", "probes")]), "distinct-lines"
-    )
-    entries = lines.select("line", F.explode("own").alias("key"), F.lit(True).alias("own")).union(lines.select("line", F.explode("probes"), F.lit(False)))
-    sizes = materialize(entries.groupBy("key").agg(F.count("*").alias("n"), F.max("own").alias("any_own")).where("n > 1 AND any_own").select("key", "n"), "shared-segments")
-    members = materialize(entries.join(sizes, "key").join(lines.select("line", "first", *about), "line"), "segment-members")
+    lines = materialize(found.groupBy("line").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in about]), "distinct-lines")
+    # Keys are shuffled once; only those that different lines share are kept.
+    entries = texts.select("text").mapInArrow(cut, SEGMENT_ROWS)
+    by = Window.partitionBy("key")
+    shared = entries.select("*", F.count("*").over(by).alias("n"), F.max("own").over(by).alias("any_own"), (F.min("line").over(by) != F.max("line").over(by)).alias("differ"))
+    members = materialize(shared.where("any_own AND differ").select("line", "key", "own", "n").distinct(), "shared-segments")
+    members = materialize(members.join(lines.select("line", "first", *about), "line"), "segment-members")
 
     most = f"least({most_edits}, greatest(1, least(a.chars, b.chars) div {chars_per_edit}))"
     near = F.expr(f"abs(a.chars - b.chars) <= {most} AND bit_count(a.pairs_a ^ b.pairs_a) + bit_count(a.pairs_b ^ b.pairs_b) <= 4 * {most}")
@@ -228,12 +240,21 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
         .groupBy("place.doc_id")
         .agg(F.collect_list("place.line_no").alias("gone"), F.count_if(F.col("linked") & (F.col("place") == F.col("first"))).alias("n_links"))
     )
-    split = F.split("text", "\n")
-    kept = F.filter(split, lambda _, i: ~F.array_contains("gone", i.cast("long")))
-    n_lines = F.when(F.length("text") > 0, F.size(split)).otherwise(0).cast("long")
-    return rest.join(gone, "doc_id", "left").select(
-        *[F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in rest.columns],
-        n_lines.alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_removed"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    names = rest.columns
+
+    def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            counts = []
+            for i, numbers in enumerate(batch.column("_gone").to_pylist()):
+                counts.append(texts[i].count("\n") + 1 if texts[i] else 0)
+                if numbers:
+                    out = set(numbers)
+                    texts[i] = "\n".join(line for n, line in enumerate(texts[i].split("\n")) if n not in out)
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
+            removed = pc.fill_null(pc.list_value_length(batch.column("_gone")), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64()), removed, pc.fill_null(batch.column("_links"), 0)], names=[*names, "n_lines", "n_removed", "n_links"])
+
+    both = rest.alias("d").join(gone.select(F.col("doc_id").alias("_id"), F.col("gone").alias("_gone"), F.col("n_links").alias("_links")), F.col("doc_id") == F.col("_id"), "left").drop("_id")
+    added = [StructField(c, LongType()) for c in ("n_lines", "n_removed", "n_links")]
+    return both.mapInArrow(drop, StructType([*rest.schema.fields, *added]))

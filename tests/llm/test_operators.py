@@ -167,8 +167,9 @@ def test_segments_find_all_near_lines():
         if near < 20 or edits(a, b) > max(1, min(8, near // 12)):
             continue
         part = next(line_duplicates.slices(pa.array([a, b])))
-        own, probes = (x.to_pylist() for x in line_duplicates._Lines(part).segments(classes))
-        assert set(own[0]) & {*own[1], *probes[1]} or set(own[1]) & {*own[0], *probes[0]}
+        rows, keys, own = line_duplicates._Lines(part).segments(classes)
+        all_keys, own_keys = ([set(keys[(rows == i) & which]) for i in (0, 1)] for which in (rows >= 0, own))
+        assert own_keys[0] & all_keys[1] or own_keys[1] & all_keys[0]
 
 
 def test_a_changed_word_is_a_near_copy(spark):
@@ -178,6 +179,16 @@ def test_a_changed_word_is_a_near_copy(spark):
     assert {r.doc_id: r.n_links for r in got.collect()} == {0: 0, 1: 1, 2: 0}
 
 
+def test_lines_of_one_long_text_and_clashing_names(spark):
+    text = "\n".join(f"{i % 30_000}" for i in range(80_000))
+    rows = [(1, text, "a", 1, "b"), (2, None, "a", 2, "c"), (3, "29999\nlast", None, 3, "d")]
+    columns = "doc_id long, text string, gone string, line long, n_links string"
+    got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, columns)).orderBy("doc_id").collect()
+    assert [(r.gone, r.line, r.n_lines, r.n_removed, r.n_links) for r in got] == [("a", 1, 80_000, 50_000, 0), ("a", 2, 0, 0, 0), (None, 3, 2, 1, 0)]
+    assert got[0].text == "\n".join(map(str, range(30_000))) and got[1].text is None and got[2].text == "last"
+    assert line_duplicates.remove_repeated_lines(spark.createDataFrame([], columns)).count() == 0
+
+
 def test_short_lines_go_if_equal(spark):
     rows = [(0, "Read more\n \nRead on"), (1, "Read more\n \nRead mare"), (2, "new\nRead more")]
     got = line_duplicates.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
