@@ -20,7 +20,9 @@ WINDOW = 3
 SURGE = 86
 
 #: Elements that never hold main text.
-STRIPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select option textarea dialog menu".split())
+STRIPPED = frozenset("head script style noscript template iframe object svg canvas button select option textarea".split())
+#: Elements beside the main text. An article ends them, also where their end tag is missing.
+BARS = frozenset("nav footer aside dialog menu".split())
 #: Elements that stand within a line of text.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -35,7 +37,7 @@ class _Element:
 
     def __init__(self, tag: str, first: int, within: bool):
         self.tag, self.first, self.within = tag, first, within
-        self.last, self.depth = first, 1
+        self.last, self.depth, self.closed = first, 1, True
 
     def holds(self, other: _Element) -> bool:
         return self.first <= other.first and other.last <= self.last
@@ -65,14 +67,17 @@ class _Lines(HTMLParser):
         self.break_line()
         self.lines += [("", self.article > 0)] * WINDOW
 
-    def _stripped(self, tag: str) -> bool:
-        return tag in STRIPPED or tag == "header" and not self.article
+    def _bar(self, tag: str) -> bool:
+        return tag in BARS or tag == "header" and not self.article
 
     def _named(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in ("html", "body", "main"):
             return False
+        if tag == "form" or self._bar(tag):
+            return True
         names = FURNITURE if self.article or tag == "article" else PAGE_FURNITURE
-        return any(k in ("class", "id", "role") and v and not names.isdisjoint(v.lower().replace("_", "-").split()) for k, v in attrs)
+        given = [x for k, v in attrs if k in ("class", "id", "role") and v for x in v.lower().replace("_", "-").split()]
+        return not names.isdisjoint(given) or any(x.startswith(("comment-", "comments-")) for x in given)
 
     def _begin(self, tag: str, kind: list[_Element]) -> None:
         self.break_line()
@@ -89,26 +94,29 @@ class _Lines(HTMLParser):
     def close(self) -> None:
         super().close()
         self.break_line()
+        for e in self.open:
+            e.closed = False
         self._end(self.open)
 
     def without_furniture(self) -> list[tuple[str, bool]]:
         """The lines, with a gap in place of each element that its name marks as furniture.
 
         The article is the fullest ``article`` element, or else ``main``. A named element stays if it
-        is or holds the article, or holds most of the page's text and no article stands outside it.
+        is or holds the article, or holds most of the page's text and no article stands outside it;
+        the latter counts for bars only if they have no end. Other articles with less than a quarter
+        of its text are teasers and go too.
         """
-        if not self.named:
-            return self.lines
         sums = np.cumsum([0] + [len(text) for text, _ in self.lines])
         size = lambda e: int(sums[e.last] - sums[e.first])
         article = max(self.articles, key=lambda e: (e.tag == "article", size(e)), default=None)
         if article and not size(article):
             article = None
+        teasers = [e for e in self.articles if article and article.tag == e.tag == "article" and not e.within and 4 * size(e) < size(article)]
         lines, done = [], 0
-        for e in self.named:
+        for e in sorted([*self.named, *teasers], key=lambda e: (e.first, -e.last)):
             if e.first < done or article and e.holds(article):
                 continue
-            if 2 * size(e) > sums[-1] and (e.within or not article or article.tag == "main"):
+            if 2 * size(e) > sums[-1] and (e.within or not article or article.tag == "main") and not (e.closed and (e.tag in BARS or e.tag == "header")):
                 continue
             lines += self.lines[done : e.first] + [("", False)] * WINDOW
             done = e.last
@@ -128,13 +136,14 @@ class _Lines(HTMLParser):
         if tag not in INLINE:
             self.break_line()
             self._end([e for e in self.open if e.tag in ("p", "li")])
-        if self._stripped(tag):
+        if tag in STRIPPED:
             self.gap()
             self.skipped, self.depth = tag, 1
             return
         for e in self.open:
             e.depth += e.tag == tag
         if tag in ("article", "main"):
+            self._end([e for e in self.open if e.tag in BARS or e.tag == "header"])
             self.gap()
         if self._named(tag, attrs):
             self._begin(tag, self.named)

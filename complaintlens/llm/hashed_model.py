@@ -139,20 +139,24 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def follow_regularised_leader(
-    examples: Examples, classes: int, buckets: int, l1: float, l2: float, rate: float, epochs: int, batch: int = 32, seed: int = 7
+    examples: Examples, held: Examples, classes: int, buckets: int, l1: float, l2: float, rate: float, most_epochs: int = 60, batch: int = 32, seed: int = 7
 ) -> tuple[np.ndarray, np.ndarray]:
     """Multinomial logistic regression by follow-the-regularised-leader with an elastic-net penalty.
 
     Every step's weights minimise all past gradients' linear losses plus ``l1`` and ``l2``, so
-    weights that earn too little are exactly zero. Returns weights (class by bucket) and biases.
+    weights that earn too little are exactly zero. Passes over ``examples`` go on until two in a row
+    lower the loss on ``held`` rows (without any: on ``examples``) by less than a fiftieth, so few
+    rows get many passes. Returns weights (class by bucket) and biases.
     """
+    watched = held if len(held.labels) else examples
+    best, idle = np.inf, 0
     linear = np.zeros((classes, buckets + 1))
     squares = np.zeros((classes, buckets + 1))
     weights = np.zeros((classes, buckets + 1))
     penalty = np.full(buckets + 1, l1)
     penalty[-1] = 0  # the bias
     order = np.random.default_rng(seed)
-    for _ in range(epochs):
+    for _ in range(most_epochs):
         shuffled = order.permutation(len(examples.labels))
         for at in range(0, len(shuffled), batch):
             rows = examples.rows(shuffled[at : at + batch])
@@ -171,4 +175,10 @@ def follow_regularised_leader(
                 weights[c, touched] = np.where(
                     np.abs(z) <= penalty[touched], 0.0, -(z - np.sign(z) * penalty[touched]) / ((1.0 + np.sqrt(new)) / rate + l2)
                 )
+        chances = softmax(watched.scores(weights[:, :-1]) + weights[:, -1])
+        loss = -np.log(chances[np.arange(len(watched.labels)), watched.labels] + 1e-12).mean() if len(watched.labels) else 0.0
+        idle = idle + 1 if loss > 0.98 * best else 0
+        best = min(best, loss)
+        if idle == 2 or not len(watched.labels):
+            break
     return weights[:, :-1], weights[:, -1]

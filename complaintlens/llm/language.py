@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from complaintlens.llm.arrow_text import slices
 from complaintlens.llm.hashed_model import character_grams, follow_regularised_leader, gather_examples, mean_weights, sampled_rows, softmax
@@ -16,6 +16,8 @@ from complaintlens.llm.hashed_model import character_grams, follow_regularised_l
 BITS = 16
 GRAMS = character_grams((1, 2, 3), BITS)
 UNDETERMINED = "und"
+#: N-grams that one in so many documents holds are usual.
+USUAL = 200
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,10 +54,15 @@ def _temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 class LanguageModel:
-    """Weights with the idf and the temperature multiplied in."""
+    """Weights with the idf and the temperature multiplied in.
 
-    def __init__(self, languages: list[str], weights: np.ndarray, biases: np.ndarray):
+    ``usual`` marks n-grams that are common in the languages learnt. Of a text in one of them, at
+    least the share ``least_usual`` of all n-grams is.
+    """
+
+    def __init__(self, languages: list[str], weights: np.ndarray, biases: np.ndarray, usual: np.ndarray | None = None, least_usual: float = 0.0):
         self.languages, self.weights, self.biases = languages, weights.astype(np.float32), biases
+        self.usual, self.least_usual = np.zeros(1 << BITS, np.float32) if usual is None else usual.astype(np.float32), least_usual
 
 
 def train_language_model(docs: DataFrame, per_language: int = 1500) -> LanguageModel:
@@ -71,12 +78,14 @@ def train_language_model(docs: DataFrame, per_language: int = 1500) -> LanguageM
     if not languages:
         return LanguageModel([], np.zeros((0, 1 << BITS)), np.zeros(0))
     rows = gather_examples(sample, F.col("lang"), [GRAMS], languages)
+    usual = (idf <= np.log(USUAL) + 1) / 3  # the three lengths of n-grams count alike
+    shares = rows.scores(usual[None])[:, 0]
     rows.values = rows.values * idf[rows.buckets]
     check = np.arange(len(rows.labels)) % 5 == 4
-    weights, biases = follow_regularised_leader(rows.rows(np.flatnonzero(~check)), len(languages), 1 << BITS, l1=0.002, l2=0.001, rate=2.0, epochs=4)
     held = rows.rows(np.flatnonzero(check))
+    weights, biases = follow_regularised_leader(rows.rows(np.flatnonzero(~check)), held, len(languages), 1 << BITS, l1=0.002, l2=0.001, rate=2.0)
     factor = _temperature(held.scores(weights) + biases, held.labels) if len(held.labels) else 1.0
-    return LanguageModel(languages, weights * idf * factor, biases * factor)
+    return LanguageModel(languages, weights * idf * factor, biases * factor, usual, 0.7 * float(np.quantile(shares, 0.01)) if len(shares) else 0.0)
 
 
 def has_letter(data: bytes) -> bool:
@@ -84,24 +93,26 @@ def has_letter(data: bytes) -> bool:
 
 
 def detect_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, the calibrated probability of that language.
+    """``docs`` with ``lang_pred``, ``score``, the calibrated probability of that language, and ``familiar``.
 
     Only ``text`` is looked at, and all of it. A null text, a text without letters, and any text
-    where the model knows no language get ``und`` with score 0. Input columns with these two
-    names are replaced.
+    where the model knows no language get ``und`` with score 0. ``familiar`` says whether the text's
+    n-grams are those of the languages learnt at all. Input columns with these names are replaced.
     """
     spark = docs.sparkSession
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    known = spark.sparkContext.broadcast((model.languages, model.weights, model.biases))
+    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "familiar")]
+    known = spark.sparkContext.broadcast((model.languages, np.vstack([model.weights, model.usual]), model.biases, model.least_usual))
     letters = np.zeros(256, dtype=bool)
     letters[0x41:0x5B] = letters[0x61:0x7B] = True
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights, biases = known.value
+        languages, weights, biases, least_usual = known.value
         for batch in batches:
-            found, scores = [], []
+            found, scores, familiar = [], [], []
             for part in slices(batch.column("text")):
-                chance = softmax(mean_weights(weights, GRAMS(part)) + biases) if languages else np.zeros((len(part), 1))
+                means = mean_weights(weights, GRAMS(part))
+                familiar += (means[:, -1] >= least_usual).tolist()
+                chance = softmax(means[:, :-1] + biases) if languages else np.zeros((len(part), 1))
                 best = chance.argmax(axis=1)
                 ascii_letters = np.concatenate([[0], np.cumsum(letters[part.data])])
                 sure = ascii_letters[part.bounds[1:]] > ascii_letters[part.bounds[:-1]]
@@ -112,8 +123,8 @@ def detect_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     else:
                         found.append(UNDETERMINED)
                         scores.append(0.0)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())], names=[*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64()), pa.array(familiar, pa.bool_())], names=[*kept, "lang_pred", "score", "familiar"])
 
     rest = docs.select(*[f"`{c}`" for c in kept])
-    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType())]
+    added = [StructField("lang_pred", StringType()), StructField("score", DoubleType()), StructField("familiar", BooleanType())]
     return rest.mapInArrow(run, StructType([*rest.schema.fields, *added]))

@@ -63,15 +63,11 @@ def within_edits(a: str, b: str, most: int = 1) -> bool:
     states = [1 << most]
     for _ in range(most):
         states.append(states[-1] | states[-1] << 1 & band)
-    padded = "\0" * most + b + "\0" * (2 * most + 1)
-    inside = lambda i: sum(1 << d for d in range(2 * most + 1) if 0 <= i + d - most < len(b))
+    places: dict[str, int] = {}
+    for i, c in enumerate(b):
+        places[c] = places.get(c, 0) | 1 << (i + most)
     for i, c in enumerate(a):
-        same = 0
-        for d in range(2 * most + 1):
-            if padded[i + d] == c:
-                same |= 1 << d
-        if i < most or i + most >= len(b):
-            same &= inside(i)
+        same = places.get(c, 0) >> i & band
         new = [states[0] & same]
         for e in range(1, most + 1):
             changed = states[e - 1] | states[e - 1] >> 1

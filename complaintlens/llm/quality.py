@@ -53,9 +53,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 300
     if len(np.unique(rows.labels)) < 2:
         return None
     check = np.arange(len(rows.labels)) % 5 == 4
-    weights, biases = follow_regularised_leader(rows.rows(np.flatnonzero(~check)), 2, 1 << BITS, l1=0.0, l2=0.0005, rate=2.0, epochs=6)
-    weight, bias = weights[1] - weights[0], biases[1] - biases[0]
     held = rows.rows(np.flatnonzero(check))
+    weights, biases = follow_regularised_leader(rows.rows(np.flatnonzero(~check)), held, 2, 1 << BITS, l1=0.0, l2=0.0005, rate=2.0)
+    weight, bias = weights[1] - weights[0], biases[1] - biases[0]
     slope, offset = _calibrated(held.scores(weight[None])[:, 0] + bias, held.labels) if len(np.unique(held.labels)) == 2 else (1.0, 0.0)
     return QualityModel(weight * slope, bias * slope + offset)
 

@@ -297,3 +297,27 @@ def test_names_of_wrappers_do_not_lose_the_article():
         tag = wrapper.split()[0]
         assert extraction.main_text(f"<body><{wrapper}><p>{text}</p></{tag}><div class='social'>follow</div></body>") == text
         assert extraction.main_text(f"<div id='sidebar'><article><p>{text}</p><p class='share'>tell</p></article></div><div class='comments'>{text * 3}</div>") == text
+
+
+def test_articles_in_forms_and_beside_open_elements():
+    text = "A long enough sentence of the article that says something about its subject. " * 3
+    text = text.strip()
+    for page in (
+        f"<body><form action='/'><nav>menu</nav><div><p>{text}</p></div><input><button>Go</button></form></body>",
+        f"<nav><a>menu</a><article><p>{text}</p></article><form><label>Mail</label><input></form>",
+        f"<article><p>{text}</p><ol class='comment-list'><li>First!</li></ol><div id='comments-section'>Second</div></article>",
+        f"<article><p>{text}</p></article><article><h2>More</h2><a>Read this too</a></article>",
+        f"<div><p>{text}</p></div><footer>Imprint " + "and links " * 80 + "</footer>",
+    ):
+        assert extraction.main_text(page) == text, page
+
+
+def test_held_out_languages_and_unknown_ones(spark, data_root):
+    for folder in ("sf0.001", "odd"):
+        docs = spark.read.parquet(f"{data_root}/{folder}/documents.parquet").select("doc_id", "text", "lang")
+        model = language.train_language_model(docs.where("doc_id % 4 <> 1"))
+        got = language.detect_language(docs.where("doc_id % 4 = 1"), model).where("lang IS NOT NULL AND lang_pred <> 'und'").collect()
+        assert len(got) > 30 and sum(r.lang == r.lang_pred for r in got) >= 0.98 * len(got)
+        assert sum(r.familiar for r in got) >= 0.98 * len(got)
+    other = spark.createDataFrame([(1, "Это совсем другой язык, которого модель не знает.", "x")], "doc_id long, text string, score string")
+    assert not language.detect_language(other, model).first().familiar
