@@ -18,14 +18,11 @@ from complaintlens.llm.packing import pack_documents
 from complaintlens.llm.reports import table, tokenizer_file
 from complaintlens.sources.tables import materialize
 
-#: Below this probability a text's language counts as unknown.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, null and empty ones among them, or of no language that can be told."""
+    """Drop documents without letters, null and empty ones among them, and those in languages that no document is marked with."""
     found = detect_language(docs, train_language_model(docs.select("doc_id", "text", "lang")))
-    return found.where((found.lang_pred != UNDETERMINED) & (found.score >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    return found.where((found.lang_pred != UNDETERMINED) & found.familiar).select(*docs.columns)
 
 
 def fresh_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
