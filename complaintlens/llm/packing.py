@@ -9,8 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from complaintlens.llm.tokens import text_encoder
+from complaintlens.sources.tables import materialize
 
 SCHEMA = "doc_id long, piece int, start long, length long, sequence_id long, offset long, ids binary"
 
@@ -61,6 +63,54 @@ def fill_sequences(lengths: list[int], capacity: int) -> Iterator[list[int]]:
         yield group
 
 
+def _batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
+    for i in range(0, len(rows), 1000):
+        columns = list(zip(*rows[i : i + 1000]))
+        kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in SCHEMA.split(", ")])
+
+
+class _Packer:
+    """Fills sequences with pieces as they come, and holds those that don't fill one for later ones.
+
+    About a quarter of ``window`` ids wait, those of the emptiest sequences. The others leave: without
+    a sequence if later tasks can fill them up (``passes_on``), else in sequences with room.
+    """
+
+    def __init__(self, capacity: int, window: int, first: int, passes_on: bool):
+        self.capacity, self.window, self.passes_on = capacity, window, passes_on
+        self.sequence = first + (TaskContext.get().partitionId() << 33)
+        self.waiting: list[tuple[int, int, bytes]] = []
+        self.held = 0
+
+    def add(self, doc: int, piece: int, ids: bytes) -> Iterator[pa.RecordBatch]:
+        self.waiting.append((doc, piece, ids))
+        self.held += len(ids) // 4
+        if self.held >= self.window:
+            yield from self.emit(last=False)
+
+    def emit(self, last: bool) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        back: list[tuple[int, int, bytes]] = []
+        kept = 0
+        groups = fill_sequences([len(ids) // 4 for _, _, ids in self.waiting], self.capacity)
+        # The emptiest sequences wait for the next window.
+        for used, group in sorted((sum(len(self.waiting[i][2]) // 4 for i in group), group) for group in groups):
+            if used < self.capacity and not last and kept < self.window // 4:
+                back += [self.waiting[i] for i in group]
+                kept += used
+                continue
+            alone = used < self.capacity and self.passes_on
+            offset = 0
+            for i in group:
+                doc, piece, ids = self.waiting[i]
+                rows.append((doc, piece, piece * self.capacity, len(ids) // 4, None if alone else self.sequence, None if alone else offset, ids))
+                offset += len(ids) // 4
+            self.sequence += not alone
+        self.waiting, self.held = back, kept
+        yield from _batches(rows)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096, window_tokens: int = 3_000_000) -> DataFrame:
     """One row for each piece of a document, with its ids and its place in a training sequence.
 
@@ -69,47 +119,31 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     piece, start`` (ids of the document before the piece), ``length, sequence_id, offset`` (gapless
     from 0 in each sequence) and ``ids`` (little-endian unsigned 32-bit).
 
-    Each task packs its own documents, about ``window_tokens`` at a time. Pieces of sequences that
-    do not fill up wait for the next window, so a task leaves few sequences with room: about one
-    where lengths are varied. Nothing is shuffled, and a retried task gives the same rows.
+    Each task first fills sequences to the last place with its own documents, about
+    ``window_tokens`` at a time. Pieces left over from all tasks are then mixed by a hash and packed
+    together, so that lengths that lie in different parts of the table meet.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer)
-        sequence = TaskContext.get().partitionId() << 33
-        waiting: list[tuple[int, int, np.ndarray]] = []
-        held = 0
-
-        def emit(last: bool) -> Iterator[pa.RecordBatch]:
-            nonlocal waiting, held, sequence
-            rows: list[tuple] = []
-            back: list[tuple[int, int, np.ndarray]] = []
-            for group in fill_sequences([len(ids) for _, _, ids in waiting], capacity):
-                used = sum(len(waiting[i][2]) for i in group)
-                # Too many pieces that find no partner must not pile up.
-                if used < capacity and not last and sum(len(x[2]) for x in back) < window_tokens // 4:
-                    back += [waiting[i] for i in group]
-                    continue
-                offset = 0
-                for i in group:
-                    doc, piece, ids = waiting[i]
-                    rows.append((doc, piece, piece * capacity, len(ids), sequence, offset, ids.tobytes()))
-                    offset += len(ids)
-                sequence += 1
-            waiting, held = back, sum(len(x[2]) for x in back)
-            for i in range(0, len(rows), 1000):
-                columns = list(zip(*rows[i : i + 1000]))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=[c.split()[0] for c in SCHEMA.split(", ")])
-
+        packer = _Packer(capacity, window_tokens, 0, passes_on=True)
         for batch in batches:
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 ids = np.append(encoder.encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(ids), capacity)):
-                    waiting.append((doc, piece, ids[start : start + capacity]))
-                held += len(ids)
-                if held >= window_tokens:
-                    yield from emit(last=False)
-        yield from emit(last=True)
+                    yield from packer.add(doc, piece, ids[start : start + capacity].tobytes())
+        yield from packer.emit(last=True)
 
-    return docs.select("doc_id", "text").mapInArrow(run, SCHEMA)
+    def rerun(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = _Packer(capacity, window_tokens, 1 << 62, passes_on=False)
+        for batch in batches:
+            for doc, piece, ids in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "piece", "ids"))):
+                yield from packer.add(doc, piece, ids)
+        yield from packer.emit(last=True)
+
+    first = materialize(docs.select("doc_id", "text").mapInArrow(run, SCHEMA), "packed-pieces")
+    open_ = first.where("sequence_id IS NULL")
+    left = open_.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
+    chance = F.xxhash64("doc_id", "piece", "length")
+    mixed = open_.repartition(1 + left // (4 * window_tokens), chance).sortWithinPartitions(chance)
+    return first.where("sequence_id IS NOT NULL").union(mixed.mapInArrow(rerun, SCHEMA))

@@ -1,12 +1,14 @@
 """Token ids of whole texts, with each distinct word encoded once.
 
-A tokenizer whose split pattern never joins characters across white space gives a text the ids
-of its words one after another. So words, each with the single space before it, go to the
-tokenizer once per worker process and later ones are looked up.
+A tokenizer splits a text by a pattern and then encodes each part for itself. So parts go to the
+tokenizer once per worker process and later ones are looked up. Texts of ASCII and Western European
+letters are split by the tokenizer's own pattern. Others are split at white space, across which no
+pattern joins characters.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from functools import lru_cache
@@ -18,6 +20,10 @@ from tokenizers import Tokenizer
 _PIECES = re.compile(r"\s+(?!\S)| ?\S+|\s+")
 #: White space that regular expression engines judge differently, or that normal forms change.
 _UNUSUAL = re.compile(r"[^\S \n\r\t]")
+#: Anything but ASCII and the letters of Latin-1.
+_RARE = re.compile(r"[^\x00-\x7eÀ-ÖØ-öø-ÿ]")
+#: What byte-level tokenizers split by unless they say otherwise.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A word of letters that every normal form keeps, perhaps with a mark after it.
 _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?|]*)")
 
@@ -33,6 +39,17 @@ _BYTE_CHARACTERS = _byte_characters()
 _SPACE = chr(_BYTE_CHARACTERS[0x20])
 
 
+def _split_pattern(settings: dict) -> re.Pattern:
+    """The tokenizer's split pattern for texts without rare characters."""
+    steps = settings["pre_tokenizer"].get("pretokenizers", [settings["pre_tokenizer"]])
+    pattern = next((s["pattern"]["Regex"] for s in steps if s["type"] == "Split"), _BYTE_LEVEL)
+    # The classes of letters and digits, first where they stand in brackets.
+    for name, members in (("L", "A-Za-zÀ-ÖØ-öø-ÿ"), ("N", "0-9")):
+        pattern = re.sub(r"(\[[^\]]*)\\p\{%s\}" % name, lambda m: m[1] + members, pattern).replace(r"\p{%s}" % name, f"[{members}]")
+    # Most parts are words, and no other alternative starts like one, so they can be tried first.
+    return re.compile("|".join(sorted(pattern.split("|"), key=lambda x: not x.startswith(("[A-Za-z", " ?[A-Za-z")))))
+
+
 class TextEncoder(dict):
     """Encodes texts with the tokenizer file at ``path``, without special tokens.
 
@@ -46,6 +63,8 @@ class TextEncoder(dict):
         self.merge = self.tokenizer.model.tokenize
         self.folds = self.tokenizer.normalizer is not None
         self.remembered = remembered
+        self.parts = _split_pattern(json.loads(self.tokenizer.to_str())).findall
+        self.simple = False
         self._forget()
 
     def _forget(self) -> None:
@@ -54,8 +73,11 @@ class TextEncoder(dict):
         self.ends = array("q", [0])
 
     def __missing__(self, piece: str) -> int:
-        plain = _PLAIN.fullmatch(piece)
-        if plain:
+        plain = None if self.simple else _PLAIN.fullmatch(piece)
+        if self.simple:
+            word = piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+            ids = [t.id for t in self.merge(word)]
+        elif plain:
             # Plain words need no splitting, so they go straight to the merges.
             word, mark = plain.groups()
             word = word.strip().lower() if self.folds else word
@@ -78,7 +100,8 @@ class TextEncoder(dict):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         if len(self) > self.remembered:
             self._forget()
-        pieces = _PIECES.findall(text)
+        self.simple = not _RARE.search(text)
+        pieces = self.parts(text.lower() if self.folds else text) if self.simple else _PIECES.findall(text)
         if not pieces:
             return np.zeros(0, dtype=np.uint32)
         which = np.array(list(map(self.__getitem__, pieces)))

@@ -321,3 +321,25 @@ def test_held_out_languages_and_unknown_ones(spark, data_root):
         assert sum(r.familiar for r in got) >= 0.98 * len(got)
     other = spark.createDataFrame([(1, "Это совсем другой язык, которого модель не знает.", "x")], "doc_id long, text string, score string")
     assert not language.detect_language(other, model).first().familiar
+
+
+@pytest.mark.parametrize("tasks", [1, 2])
+def test_lengths_from_different_places_share_sequences(spark, tasks):
+    # Made-up documents of about 2,500 and 1,590 ids, which fit in pairs, stored one kind after the other.
+    rows = [(i, "a " * (2490 + i % 20 if i < 600 else 1580 + i % 10)) for i in range(1200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1) if tasks == 1 else spark.createDataFrame(rows[:600], "doc_id long, text string").coalesce(1).union(spark.createDataFrame(rows[600:], "doc_id long, text string").coalesce(1))
+    got = packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1, window_tokens=300_000).drop("ids").collect()
+    assert len(got) == 1200
+    assert len({r.sequence_id for r in got}) <= 630
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_looked_up_parts_equal_the_tokenizer(name):
+    from complaintlens.llm.tokens import TextEncoder
+
+    r = random.Random(1)
+    parts = ["it's", " ", "  ", "\n", "\t", "A", "é", "ß", "12", "'S", "'ll", "...", "$$$", "_", "x1y", "\r\n", "É", "\0", "\x0b", "²", "ﬁ", "Ω", "İ", " 're", "’", "á"]
+    encoder = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json"), remembered=500)
+    for _ in range(5000):
+        text = "".join(r.choice(parts) for _ in range(r.randint(1, 9)))
+        assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
