@@ -122,10 +122,9 @@ def termed(docs: DataFrame, rules: Rules) -> DataFrame:
 def features_for(docs: DataFrame, vocabulary: DataFrame, size: int, rules: Rules, labels: list[str]) -> DataFrame:
     """TF-IDF vectors (and packed arrays) for documents, with the class index as ``label``."""
     t = termed(docs, rules)
-    w = ft.tfidf(t.select(ft.DOC, "terms"), vocabulary)
     lab = F.create_map(*[x for i, c in enumerate(labels) for x in (F.lit(c), F.lit(i))])
-    packed = ft.pack(w, t.drop("terms").withColumn("label", F.try_element_at(lab, F.col("category"))))
-    return ft.to_vectors(packed, size)
+    weighed = ft.weigh_terms(t.withColumn("label", F.try_element_at(lab, F.col("category"))), vocabulary)
+    return ft.to_vectors(weighed.drop("terms"), size)
 
 
 def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams(), with_logistic: bool = True, with_svm: bool = True) -> Fitted:

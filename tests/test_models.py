@@ -19,7 +19,7 @@ def packed(spark):
     termed = docs.withColumn("terms", ft.extract_terms("narrative_clean", []))
     vocab = ft.fit_vocabulary(termed, min_df=1, max_df=1.0)
     size = vocab.count()
-    return ft.to_vectors(ft.pack(ft.tfidf(termed, vocab), docs), size), size
+    return ft.to_vectors(ft.weigh_terms(termed, vocab), size), size
 
 
 def test_terms_skip_stop_words_before_pairs(spark):
@@ -98,3 +98,14 @@ def test_hash_set_terms_match_column_terms(spark):
     a = df.select("narrative_clean", ft.extract_terms("narrative_clean", stop).alias("terms")).collect()
     b = ft.with_terms(df, stop).collect()
     assert sorted(map(str, a)) == sorted(map(str, b))
+
+
+def test_weighing_documents_shuffles_nothing(spark):
+    docs = spark.createDataFrame([("d", ["b", "a", "b", "x"]), ("e", ["x"]), ("f", [])], "_doc string, terms array<string>")
+    vocab = spark.createDataFrame([("a", 2.0, 0), ("b", 1.5, 1)], "term string, idf double, index int")
+    weighed = ft.weigh_terms(docs, vocab)
+    assert "Exchange" not in weighed._jdf.queryExecution().executedPlan().toString()
+    got = {r._doc: (r.idx, r.val) for r in weighed.collect()}
+    a, b = 2.0, (1 + np.log(2)) * 1.5
+    assert got["d"][0] == [0, 1] and np.allclose(got["d"][1], np.array([a, b]) / np.hypot(a, b))
+    assert got["e"] == got["f"] == ([], [])
