@@ -207,12 +207,15 @@ class _Inventor:
 
 
 def train_personal_data_model(docs: DataFrame, texts: int = 300, examples: int = 1500, seed: int = 5) -> SegmentModel:
-    """Learn from ``examples`` made-up passages with words from the starts of ``texts`` documents.
+    """Learn from ``examples`` made-up passages with words from the starts of about ``texts`` documents.
 
     Any documents will do, since what is to be found is made up and so its place is known. Without
     any, the passages hold no other words.
     """
-    rows = docs.where("text IS NOT NULL").select(F.substring("text", 1, 1000).alias("text"), F.xxhash64("text").alias("h")).orderBy("h", "text").limit(texts).collect()
+    said = docs.where("text IS NOT NULL")
+    share = texts / max(1, said.count())
+    chosen = said.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003).select(F.substring("text", 1, 1000).alias("text"))
+    rows = sorted(chosen.limit(2 * texts).collect())
     inventor = _Inventor([w for r in rows for w in r.text.split() if not _ANY.search(w)], seed)
     found = []
     for _ in range(examples):
