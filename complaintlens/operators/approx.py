@@ -3,15 +3,16 @@
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1% relative standard
   error: a few kilobytes of state per group instead of a shuffle of every distinct value.
 * Quantiles use Spark's Greenwald-Khanna summaries (``percentile_approx``).
-* Heavy hitters (values above a share ``phi`` of all rows) are found in two passes. A value
-  with at least ``phi`` of all rows has at least ``phi`` of the rows of some partition, so each
-  partition proposes only its own values above ``phi`` (at most ``1/phi`` of them); the
-  candidates, bounded by ``partitions / phi``, are then counted exactly with a broadcast
-  semi-join. Neither pass shuffles the full set of distinct values.
+* Heavy hitters (values above a share ``phi`` of all rows) are proposed by a frequent-items summary
+  with a fixed number of counters. Tasks fill one each, groups of tasks merge theirs, and the last
+  merge names a few hundred candidates at most, however many rows and tasks there are. The
+  candidates are then counted exactly, so the summary's error decides nothing.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,50 +33,25 @@ def quantile_estimate(df: DataFrame, by: list[str], col: str, probs=(0.25, 0.5,
     return df.groupBy(*by).agg(F.count(F.lit(1)).cast("bigint").alias("n"), q.alias("q"))
 
 
-def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075) -> DataFrame:
-    """Values of ``text`` held by more than ``phi`` of the rows, with their counts.
+def heavy_hitters(df: DataFrame, text: str, phi: float = 0.0075, tasks_per_merge: int = 100) -> DataFrame:
+    """Values of ``text`` held by more than ``phi`` of the rows, with their exact counts as ``est_count``.
 
-    Returns ``text`` and ``est_count`` (the exact count of each candidate). The first pass
-    returns each partition's candidates and row count to the driver (at most ``1/phi``
-    candidates per partition); the second counts the candidates exactly.
+    Null values count as rows but are never returned. The summary's counts are off by less than a
+    sixth of ``phi`` of the rows, so the ``2 / phi`` most frequent values in it include every value sought.
     """
-    keyed = df.select(text_key(text).alias("_k"), text)
-
-    def local(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        tables = []
-        rows = 0
-        for batch in batches:
-            rows += batch.num_rows
-            vc = pc.value_counts(batch.column("_k"))
-            tables.append(pa.table({"_k": vc.field("values"), "n": vc.field("counts")}))
-        keep = pa.array([], pa.binary())
-        if tables:
-            per_key = pa.concat_tables(tables).group_by("_k").aggregate([("n", "sum")])
-            keep = per_key.filter(pc.greater_equal(per_key.column("n_sum"), phi * rows)).column("_k").combine_chunks()
-        keys = pa.concat_arrays([keep, pa.array([None], pa.binary())])
-        counts = pa.array([0] * len(keep) + [rows], pa.int64())
-        yield pa.RecordBatch.from_arrays([keys, counts], names=["_k", "rows"])
-
-    found = keyed.select("_k").mapInArrow(local, "_k binary, rows bigint").toArrow()
-    total = int(pc_sum(found.column("rows")))
-    cands = sorted({k for k in found.column("_k").to_pylist() if k is not None})
-    spark = df.sparkSession
-    if not total or not cands:
-        return spark.createDataFrame([], f"{text} string, est_count bigint")
-    cand_df = spark.createDataFrame([(k,) for k in cands], "_k binary")
+    counters = math.ceil(16 / phi)
+    keyed = df.select(F.xxhash64(text).alias("_hash"), F.col(text).alias("_text"))
+    summaries = (
+        keyed.withColumn("_merge", F.floor(F.spark_partition_id() / tasks_per_merge))
+        .groupBy("_merge")
+        .agg(F.expr(f"approx_top_k_accumulate(_hash, {counters})").alias("summary"), F.count("*").alias("rows"))
+    )
+    merged = summaries.agg(F.expr(f"approx_top_k_combine(summary, {counters})").alias("summary"), F.sum("rows").alias("rows"))
+    candidates = merged.where("rows > 0").select("rows", F.explode(F.expr(f"approx_top_k_estimate(summary, {math.ceil(2 / phi)})")).alias("top"))
     counted = (
-        keyed.join(F.broadcast(cand_df), "_k", "left_semi")
-        .groupBy("_k")
-        .agg(F.count(F.lit(1)).alias("est_count"), F.min(text).alias(text))
+        keyed.where("_text IS NOT NULL")
+        .join(F.broadcast(candidates.select(F.col("top.item").alias("_hash"), "rows")), "_hash")
+        .groupBy(text_key("_text").alias("_k"))
+        .agg(F.count("*").alias("est_count"), F.max("rows").alias("rows"), F.collect_set("_text").alias("texts"))
     )
-    return counted.where(F.col("est_count") > F.lit(phi * total)).select(text, F.col("est_count").cast("bigint"))
-
-
-def pc_sum(col) -> int:
-    import pyarrow.compute as pc
-
-    v = pc.sum(col).as_py()
-    return int(v or 0)
+    return counted.where(F.col("est_count") > phi * F.col("rows")).select(F.col("texts")[0].alias(text), "est_count")

@@ -38,12 +38,7 @@ def merge_into_store(export: DataFrame, store: str, rules, republished: bool) ->
     again changes nothing, also after newer ones. Only buckets with changes are written.
     """
     number, entry = export_number(export, store)
-    incoming = materialize(rf.latest(rf.versions(export, rules, number + REPUBLISHED * republished)), "incoming-versions")
-    stored = read_keyed(export.sparkSession, f"{store}/versions", incoming.schema)
-    if stored is not None:
-        old = stored.select("id", F.col(rf.VERSION).alias("_old"))
-        incoming = incoming.join(old, "id", "left").where(F.col("_old").isNull() | (F.col(rf.VERSION) > F.col("_old"))).drop("_old")
-    merged = replace_rows(incoming, f"{store}/versions", "id")
+    merged = rf.keep_latest(rf.latest(rf.versions(export, rules, number + REPUBLISHED * republished)), f"{store}/versions")
     replace_rows(entry, f"{store}/exports", "content", buckets=1)
     return merged
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_table(
@@ -31,6 +32,12 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def first_file(spark: SparkSession, path: str) -> str:
+    """Time, name and size of the oldest file at ``path``: they stay as files are added and change when the table is written anew."""
+    files = spark.read.format("binaryFile").load(path)
+    return str(files.agg(F.min(F.struct(F.unix_micros("modificationTime"), "path", "length"))).first()[0])
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> str:
     """Replace the Parquet table at ``path`` (Snappy).
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from complaintlens.operators.approx import heavy_hitters
 from complaintlens.plans import approx as A
 from complaintlens.plans.common import scoped_of
 
@@ -25,3 +26,17 @@ def test_bounds(spark, data_root):
             assert abs(hh[r.narrative_clean] - r["count"]) <= 0.001 * n
         if r["count"] < 0.005 * n:
             assert r.narrative_clean not in hh
+
+
+def test_heavy_hitters_spread_over_many_tasks(spark):
+    # 10 values hold 1 % to 10 % of the rows each and are spread over all tasks; the rest are rare.
+    rows = spark.range(0, 100_000, numPartitions=40).select(F.pmod(F.xxhash64("id"), F.lit(100)).alias("h"), "id")
+    value = F.lit(None).cast("string")
+    for i in range(1, 11):
+        value = F.when((F.col("h") >= i * (i - 1) // 2) & (F.col("h") < i * (i + 1) // 2), f"value {i}").otherwise(value)
+    rows = rows.select(F.coalesce(value, F.when(F.col("h") < 99, F.concat(F.lit("rare "), "id"))).alias("text"))
+    exact = {r.text: r["count"] for r in rows.groupBy("text").count().where("count > 1500 AND text IS NOT NULL").collect()}
+    found = heavy_hitters(rows, "text", phi=0.015, tasks_per_merge=7)
+    assert {r.text: r.est_count for r in found.collect()} == exact and len(exact) == 9
+    assert heavy_hitters(rows.where("false"), "text").count() == 0
+    assert heavy_hitters(rows.select(F.lit(None).cast("string").alias("text")), "text").count() == 0
