@@ -45,6 +45,17 @@ def flag_templated(
     return keyed.join(c, cond, "left").drop(KEY, *[f"_r_{x}" for x in by])
 
 
+def repeats_per_year(narr: DataFrame, text: str = "narrative_clean") -> DataFrame:
+    """Per year: ``narratives``, and how many have a copy in any year or in the same one.
+
+    Rows are counted per text and year first; only these counts meet again by text.
+    """
+    counts = narr.groupBy(text_key(text).alias(KEY), "year").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("_total", F.sum("n").over(Window.partitionBy(KEY)))
+    copied = lambda of: F.sum(F.when(F.col(of) >= 2, F.col("n")).otherwise(0))
+    return counts.groupBy("year").agg(F.sum("n").alias("narratives"), copied("_total").alias("templated_global"), copied("n").alias("templated_in_year"))
+
+
 def copy_flags(df: DataFrame, text: str = "narrative_clean", period: str = "year") -> DataFrame:
     """Per row: ``mult`` (copies over all rows) and ``mult_in_year`` (copies in the same period).
 
@@ -114,8 +125,13 @@ def templated_share(cube: DataFrame, by: Sequence[str] = ("year", "category"), b
     )
 
 
+#: Greater than any id, which have 18 digits at most.
+NO_ID = (1 << 63) - 1
+
+
 def deduplicate(
     narr: DataFrame,
+    labels: Sequence[str],
     text: str = "narrative_clean",
     id_col: str = "id",
     label: str = "category",
@@ -123,19 +139,22 @@ def deduplicate(
     """One row per distinct non-empty text: the kept copy's id and label, and ``mult`` copies.
 
     The kept copy is the row with the smallest id (null ids last), then the smallest label.
-    ``min`` over a struct is an ordinary partial aggregate, so hot texts are combined on the
-    map side.
+    ``labels`` lists every value of ``label``. Only numbers are aggregated, one smallest id for each
+    label, so Spark can hash the texts and need not sort them.
     """
-    nonempty = narr.where(F.col(text) != "")
-    agg = nonempty.groupBy(text).agg(
-        F.min(F.struct(F.col(id_col).isNull().alias("n"), F.col(id_col).alias("i"), F.col(label).alias("l"))).alias("_kept"),
-        F.count(F.lit(1)).alias("mult"),
+    id_ = F.coalesce(F.col(id_col), F.lit(NO_ID))
+    least = {f"_least_{i}": value for i, value in enumerate(sorted(labels))}
+    found = (
+        narr.where(F.col(text) != "")
+        .groupBy(text)
+        .agg(F.count(F.lit(1)).alias("mult"), *[F.min(F.when(F.col(label) == value, id_)).alias(c) for c, value in least.items()])
+        .withColumn("_kept", F.array_min(F.array(*least)))
     )
-    return agg.select(
+    return found.select(
         text,
-        F.col("_kept.i").alias("complaint_id"),
-        F.col("_kept.l").alias(label),
-        F.col("mult").cast("bigint").alias("mult"),
+        F.when(F.col("_kept") != NO_ID, F.col("_kept")).alias("complaint_id"),
+        F.coalesce(*[F.when(F.col(c) == F.col("_kept"), value) for c, value in least.items()]).alias(label),
+        "mult",
     )
 
 

@@ -48,7 +48,7 @@ class StudyParams:
 def corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Rules]:
     """De-duplicated narratives: narrative_clean, complaint_id, category, mult."""
     rows, rules = scoped_of(spark, data_dir)
-    return dup.deduplicate(rows.where("has_narrative")), rules
+    return dup.deduplicate(rows.where("has_narrative"), rules.category_labels), rules
 
 
 def split_corpus(docs: DataFrame, test_share: float = 0.2, seed: int = 42) -> DataFrame:
@@ -135,7 +135,7 @@ def fit_study(spark: SparkSession, data_dir: str, p: StudyParams = StudyParams()
     sample = balance(split, p.seed, p.train_per_class)
     train = materialize(sample.where(F.col("sample") == "train_balanced"), "train")
     test_bal = sample.where(F.col("sample") == "test_balanced")
-    vocab = materialize(ft.fit_vocabulary(termed(train, rules).select(ft.DOC, "terms"), p.min_df, p.max_df, p.max_features), "vocabulary")
+    vocab = materialize(ft.fit_vocabulary(termed(train, rules).select("terms"), p.min_df, p.max_df, p.max_features), "vocabulary")
     size = vocab.count()
     feats = materialize(features_for(train, vocab, size, rules, labels), "features")
     logistic = coef = svm_coef = None

@@ -34,8 +34,11 @@ def test_copy_flags_within_year(spark):
     assert all(r.mult_in_year <= r.mult for r in dup.copy_flags(narr(spark)).collect())
 
 
+LABELS = ["Mortgage", "Debt collection", "Credit reporting"]
+
+
 def test_deduplicate_keeps_smallest_id(spark):
-    d = {r.narrative_clean: (r.complaint_id, r.category, r.mult) for r in dup.deduplicate(narr(spark)).collect()}
+    d = {r.narrative_clean: (r.complaint_id, r.category, r.mult) for r in dup.deduplicate(narr(spark), LABELS).collect()}
     assert d == {"fix my file": (1, "Credit reporting", 4), "stop calling": (4, "Credit reporting", 2), "escrow error": (6, "Mortgage", 1)}
 
 
@@ -64,3 +67,15 @@ def test_results_survive_repartitioning(spark):
     a = sorted(map(str, dup.templated_cube(narr(spark)).collect()))
     b = sorted(map(str, dup.templated_cube(narr(spark).repartition(7)).collect()))
     assert a == b
+
+
+def test_deduplicate_settles_equal_and_missing_ids_by_label(spark):
+    rows = [(None, "Mortgage", "a"), (None, "Debt collection", "a"), (5, "Mortgage", "b"), (5, "Credit reporting", "b"), (None, "Credit reporting", "c"), (9, "Mortgage", "c")]
+    found = dup.deduplicate(spark.createDataFrame(rows, "id long, category string, narrative_clean string"), LABELS)
+    assert {tuple(r) for r in found.collect()} == {("a", None, "Debt collection", 2), ("b", 5, "Credit reporting", 2), ("c", 9, "Mortgage", 2)}
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_repeats_per_year(spark):
+    found = {r.year: (r.narratives, r.templated_global, r.templated_in_year) for r in dup.repeats_per_year(narr(spark)).collect()}
+    assert found == {2020: (2, 2, 2), 2021: (6, 5, 4), None: (1, 1, 0)}
