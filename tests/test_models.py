@@ -109,3 +109,22 @@ def test_weighing_documents_shuffles_nothing(spark):
     a, b = 2.0, (1 + np.log(2)) * 1.5
     assert got["d"][0] == [0, 1] and np.allclose(got["d"][1], np.array([a, b]) / np.hypot(a, b))
     assert got["e"] == got["f"] == ([], [])
+
+
+def test_length_of_a_document_is_computed_once(spark):
+    """Not once for each of its terms, which would take quadratic time on long texts."""
+    docs = spark.createDataFrame([("d", ["b", "a"])], "_doc string, terms array<string>")
+    vocab = spark.createDataFrame([("a", 2.0, 0), ("b", 1.5, 1)], "term string, idf double, index int")
+    plan = ft.weigh_terms(docs, vocab)._jdf.queryExecution().executedPlan().toString()
+    assert "/ SQRT(aggregate(" not in plan and plan.count("aggregate(") == 1
+
+
+def test_term_weights_shuffle_no_rows(spark):
+    """The documents' own text can be the key: no row of a term is sent to another task."""
+    docs = spark.createDataFrame([("b a b", ["b", "a", "b"])], "narrative_clean string, terms array<string>")
+    vocab = ft.fit_vocabulary(docs, min_df=1, max_df=1.0)
+    weights = ft.tfidf(docs, vocab, doc="narrative_clean")
+    plan = weights._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+    got = {r.term: r.weight for r in weights.collect()}
+    assert abs(got["a"] ** 2 + got["b"] ** 2 - 1) < 1e-12 and abs(got["b"] / got["a"] - (1 + np.log(2))) < 1e-12
