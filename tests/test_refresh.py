@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from complaintlens.plans import refresh
 from complaintlens.plans.common import rules_of
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
+from complaintlens.sources import keyed_table
 from complaintlens.sources.keyed_table import read_keyed, replace_rows
 
 
@@ -72,3 +73,13 @@ def test_only_changed_parts_are_written(spark, tmp_path):
     # A stop before the last step leaves the table as it was.
     (tmp_path / "table/rows/number=2/_bucket=1").mkdir(parents=True)
     assert read_keyed(spark, path, rows.schema).count() == 1001
+
+
+def test_updates_send_each_stored_row_once(spark):
+    """Kept rows go to the task of their bucket and stay there to be written."""
+    stored = spark.range(100).select("id", F.lit("a").alias("text"))
+    new = spark.range(5).select("id", F.lit("b").alias("text"))
+    dealt = keyed_table._replaced(stored, new, "id", F.pmod("id", F.lit(4)).cast("int"))
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 2 == plan.count("Exchange hashpartitioning(_bucket")
+    assert sorted((r.id, r.text) for r in dealt.collect()) == [(i, "b" if i < 5 else "a") for i in range(100)]
