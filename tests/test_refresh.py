@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from complaintlens.operators import refresh as rf
 from complaintlens.plans import refresh
 from complaintlens.plans.common import rules_of
 from complaintlens.sources.csv_files import EXPORT_COLUMNS
@@ -83,3 +84,18 @@ def test_updates_send_each_stored_row_once(spark):
     plan = dealt._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(") == 2 == plan.count("Exchange hashpartitioning(_bucket")
     assert sorted((r.id, r.text) for r in dealt.collect()) == [(i, "b" if i < 5 else "a") for i in range(100)]
+
+
+def test_equal_and_lower_ranks_meet_stored_versions(spark, tmp_path):
+    """Within a rank the greater fields win, a higher rank wins always, and a lower one never."""
+    def version(i, rank, company):
+        return i, (rank, *[company if c == "company" else None for c in rf.EXPORT_COLUMNS])
+
+    def merge(*rows):
+        table = rf.keep_latest(spark.createDataFrame(rows, rf.VERSION_ROWS), str(tmp_path / "store"))
+        return {r.id: (r._version._rank, r._version.company) for r in table.collect()}
+
+    assert merge() == {}
+    assert merge(version(1, 1, "b"), version(2, 1, "b"), version(3, 2, "b")) == {1: (1, "b"), 2: (1, "b"), 3: (2, "b")}
+    assert merge(version(1, 1, "a"), version(2, 1, "c"), version(3, 1, "z"), version(4, 1, None)) == {1: (1, "b"), 2: (1, "c"), 3: (2, "b"), 4: (1, None)}
+    assert merge(version(1, 2, "a")) == {1: (2, "a"), 2: (1, "c"), 3: (2, "b"), 4: (1, None)}
