@@ -128,3 +128,22 @@ def test_term_weights_shuffle_no_rows(spark):
     assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
     got = {r.term: r.weight for r in weights.collect()}
     assert abs(got["a"] ** 2 + got["b"] ** 2 - 1) < 1e-12 and abs(got["b"] / got["a"] - (1 + np.log(2))) < 1e-12
+
+
+def test_svm_passes_send_one_gradient(spark, monkeypatch):
+    """However many partitions hold the rows, their gradients are added up before they are sent."""
+    feats, size = packed(spark)
+    rows = feats.select("label", "idx", "val")
+    alone = md.train_svm(spark, rows, 3, size)
+    sent, to_arrow = [], type(rows).toArrow
+
+    def counted(df):
+        sent.append(to_arrow(df))
+        return sent[-1]
+
+    monkeypatch.setattr(type(rows), "toArrow", counted)
+    monkeypatch.setattr(md, "ROWS_PER_PARTITION", 4)
+    monkeypatch.setattr(md, "materialize", lambda df, name: df.localCheckpoint())
+    split = md.train_svm(spark, rows, 3, size)
+    assert sent and all(len(x) == 1 for x in sent)
+    assert np.allclose(alone[0], split[0], atol=1e-2) and np.allclose(alone[1], split[1], atol=1e-2)
