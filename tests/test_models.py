@@ -147,3 +147,13 @@ def test_svm_passes_send_one_gradient(spark, monkeypatch):
     split = md.train_svm(spark, rows, 3, size)
     assert sent and all(len(x) == 1 for x in sent)
     assert np.allclose(alone[0], split[0], atol=1e-2) and np.allclose(alone[1], split[1], atol=1e-2)
+
+
+def test_scoring_sends_one_row_of_sums_per_document(spark):
+    """Equal documents and labels that the model lacks change nothing; no row per label is made."""
+    coef = spark.createDataFrame([("a", "x", 1.0), ("b", "x", -1.0), ("a", None, 0.0), ("b", None, 0.5)], "label string, term string, coefficient double")
+    docs = spark.createDataFrame([("d",), ("e",), ("f",)], "doc string")
+    weights = spark.createDataFrame([("d", "x", 1.0), ("e", "y", 1.0)], "doc string, term string, weight double")
+    scored = md.score(weights, docs, coef, ["a", "b", "c"], doc="doc")
+    assert {r.doc: r.predicted for r in scored.collect()} == {"d": "a", "e": "b", "f": "b"}
+    assert "Generate" not in scored._jdf.queryExecution().executedPlan().toString()
