@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -24,13 +25,16 @@ def fullest_combination(counts: Counter, capacity: int) -> list[int]:
     that some of the lengths looked at so far sum to s; a length seen m times shifts the bitset
     up to m times. The search ends early when the room can be filled to the last place.
     """
-    first = max((n for n in counts if n <= capacity), default=0)
+    # Lengths that already fall, as those of fill_sequences do, are sorted in one pass.
+    falling = sorted(counts, reverse=True)
+    within = lambda most: falling[bisect_left(falling, -most, key=lambda n: -n) :]
+    first = next(iter(within(capacity)), 0)
     if not first:
         return []
     room = capacity - first
     mask = (1 << (room + 1)) - 1
     steps = [(0, 1)]
-    for n in sorted((n for n in counts if n <= room), reverse=True):
+    for n in within(room):
         for _ in range(min(counts[n] - (n == first), room // n)):
             reached = steps[-1][1] | (steps[-1][1] << n & mask)
             if reached == steps[-1][1]:
@@ -52,7 +56,7 @@ def fill_sequences(lengths: list[int], capacity: int) -> Iterator[list[int]]:
     at: dict[int, list[int]] = defaultdict(list)
     for i in reversed(range(len(lengths))):
         at[lengths[i]].append(i)
-    counts = Counter(lengths)
+    counts = Counter(sorted(lengths, reverse=True))
     while counts:
         group = []
         for n in fullest_combination(counts, capacity):

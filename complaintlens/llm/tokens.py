@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +21,8 @@ _PIECES = re.compile(r"\s+(?!\S)| ?\S+|\s+")
 _UNUSUAL = re.compile(r"[^\S \n\r\t]")
 #: Anything but ASCII and the letters of Latin-1.
 _RARE = re.compile(r"[^\x00-\x7eÀ-ÖØ-öø-ÿ]")
+#: What either of them may find. Most texts have none of it and are searched once.
+_DOUBTFUL = re.compile(r"[^ -~\n\r\tÀ-ÖØ-öø-ÿ]")
 #: What byte-level tokenizers split by unless they say otherwise.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: A word of letters that every normal form keeps, perhaps with a mark after it.
@@ -53,8 +54,8 @@ def _split_pattern(settings: dict) -> re.Pattern:
 class TextEncoder(dict):
     """Encodes texts with the tokenizer file at ``path``, without special tokens.
 
-    The strings of special tokens are ordinary text. Maps each known piece to its number in a
-    table of ids. At most ``remembered`` pieces are kept; beyond that the table starts anew.
+    The strings of special tokens are ordinary text. Maps each known piece to its ids, as bytes that
+    only have to be joined. At most ``remembered`` pieces are kept; beyond that the table starts anew.
     """
 
     def __init__(self, path: str, remembered: int = 800_000):
@@ -65,14 +66,8 @@ class TextEncoder(dict):
         self.remembered = remembered
         self.parts = _split_pattern(json.loads(self.tokenizer.to_str())).findall
         self.simple = False
-        self._forget()
 
-    def _forget(self) -> None:
-        self.clear()
-        self.ids = array("I")
-        self.ends = array("q", [0])
-
-    def __missing__(self, piece: str) -> int:
+    def __missing__(self, piece: str) -> bytes:
         plain = None if self.simple else _PLAIN.fullmatch(piece)
         if self.simple:
             word = piece if piece.isalpha() and piece.isascii() else piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
@@ -90,25 +85,18 @@ class TextEncoder(dict):
                 ids += [t.id for t in self.merge(mark)]
         else:
             ids = self.tokenizer.encode(piece, add_special_tokens=False).ids
-        self.ids.extend(ids)
-        self.ends.append(len(self.ids))
-        self[piece] = number = len(self.ends) - 2
-        return number
+        self[piece] = found = np.array(ids, dtype=np.uint32).tobytes()
+        return found
 
     def encode(self, text: str) -> np.ndarray:
-        if _UNUSUAL.search(text):
+        doubtful = _DOUBTFUL.search(text)
+        if doubtful and _UNUSUAL.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         if len(self) > self.remembered:
-            self._forget()
-        self.simple = not _RARE.search(text)
+            self.clear()
+        self.simple = not (doubtful and _RARE.search(text))
         pieces = self.parts(text.lower() if self.folds else text) if self.simple else _PIECES.findall(text)
-        if not pieces:
-            return np.zeros(0, dtype=np.uint32)
-        which = np.array(list(map(self.__getitem__, pieces)))
-        edges = np.frombuffer(self.ends, dtype=np.int64)
-        counts = edges[which + 1] - edges[which]
-        ends = np.cumsum(counts)
-        return np.frombuffer(self.ids, dtype=np.uint32)[np.repeat(edges[which] - ends + counts, counts) + np.arange(ends[-1])]
+        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), dtype=np.uint32)
 
 
 @lru_cache(maxsize=1)

@@ -11,6 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from complaintlens.llm import decontamination, extraction, language, line_duplicates, near_duplicates, packing, quality, repeats, sharding, token_files
+from complaintlens.llm.reports import tokenizer_file
+from complaintlens.llm.tokens import TextEncoder
 from complaintlens.session import work_path
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -265,6 +267,16 @@ def test_quality_counts_equal_a_plain_count(docs, texts, empty):
     assert quality.apply_quality_rules(empty, None).count() == 0
 
 
+def test_known_pieces_are_ready_to_join():
+    """A piece that came before is held as its ids, so that a text of known pieces is only joined."""
+    encoder = TextEncoder(tokenizer_file("word_bpe_49k.json"), remembered=2)
+    plain = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    for text in ("the house", "the house", "houses, and more of them", "the house \x0b\u0436"):
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    encoder.encode("the house")
+    assert b"".join(encoder.values()) == encoder.encode("the house").tobytes()
+
+
 def test_models_learn_held_out_rows(spark):
     """Invented words of two alphabets: the models have to tell them apart on rows they never saw."""
     r = random.Random(3)
