@@ -27,19 +27,28 @@ class QualityModel:
 
 
 def _calibrated(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset that turn scores into probabilities, by Newton steps (Platt's targets)."""
+    """Slope and offset that turn scores into probabilities, by Newton steps (Platt's targets).
+
+    Scores are centred and scaled first, and a step that raises the loss is halved, so the steps end at
+    the minimum however close together the scores lie.
+    """
     good = labels.sum()
     target = np.where(labels == 1, (good + 1) / (good + 2), 1 / (len(labels) - good + 2))
-    x = np.stack([scores, np.ones(len(scores))])
-    theta = np.array([1.0, 0.0])
+    centre, spread = scores.mean(), scores.std() or 1.0
+    x = np.stack([(scores - centre) / spread, np.ones(len(scores))])
+    loss = lambda theta: (np.logaddexp(0, theta @ x) - target * (theta @ x)).sum()
+    theta = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(theta @ x, -30, 30)))
         hessian = (x * (p * (1 - p))) @ x.T + 1e-6 * np.eye(2)
         step = np.linalg.solve(hessian, x @ (p - target))
-        theta = theta - np.clip(step, -5, 5)
+        while loss(theta - step) > loss(theta) and np.abs(step).max() >= 1e-6:
+            step /= 2
+        theta = theta - step
         if np.abs(step).max() < 1e-6:
             break
-    return float(theta[0]), float(theta[1])
+    slope = theta[0] / spread
+    return float(slope), float(theta[1] - slope * centre)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> QualityModel | None:
