@@ -157,3 +157,9 @@ def test_scoring_sends_one_row_of_sums_per_document(spark):
     scored = md.score(weights, docs, coef, ["a", "b", "c"], doc="doc")
     assert {r.doc: r.predicted for r in scored.collect()} == {"d": "a", "e": "b", "f": "b"}
     assert "Generate" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
+def test_all_cores_share_the_training_rows(spark):
+    """A pass over the rows lasts as long as its fullest task, so only small sets stay in few tasks."""
+    cores = spark.sparkContext.defaultParallelism
+    assert [md.training_partitions(spark, n) for n in (0, 100, 4_000 * cores, 10_000_000)] == [1, 1, cores, cores]
