@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from complaintlens.functions import clean_text
 from complaintlens.operators import duplicates as dup
 
 ROWS = [
@@ -76,6 +77,14 @@ def test_deduplicate_settles_equal_and_missing_ids_by_label(spark):
     assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_deduplicate_cleans_each_text_once(spark):
+    rows = [(1, "Mortgage", "Pay {$5.00}"), (2, "Mortgage", "pay {$7.00}!"), (3, "Mortgage", "123"), (4, "Mortgage", None)]
+    texts = spark.createDataFrame(rows, "id long, category string, narrative string").withColumn("narrative_clean", clean_text("narrative"))
+    found = dup.deduplicate(texts, LABELS)
+    assert [tuple(r) for r in found.collect()] == [("pay moneyamt", 1, "Mortgage", 2)]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("moneyamt") == 1
+
+
 def test_repeats_per_year(spark):
     found = {r.year: (r.narratives, r.templated_global, r.templated_in_year) for r in dup.repeats_per_year(narr(spark)).collect()}
     assert found == {2020: (2, 2, 2), 2021: (6, 5, 4), None: (1, 1, 0)}
