@@ -1,6 +1,7 @@
 """Both linear models reach the minimum of their stated objectives on a small made-up corpus."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from complaintlens.operators import features as ft
@@ -163,3 +164,13 @@ def test_all_cores_share_the_training_rows(spark):
     """A pass over the rows lasts as long as its fullest task, so only small sets stay in few tasks."""
     cores = spark.sparkContext.defaultParallelism
     assert [md.training_partitions(spark, n) for n in (0, 100, 4_000 * cores, 10_000_000)] == [1, 1, cores, cores]
+
+
+def test_coefficients_are_sent_as_a_table(spark, monkeypatch):
+    """Rows of every class and term are not turned into Python objects one by one."""
+    sent, make = [], type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: sent.append(data) or make(self, data, *a, **k))
+    vocab = make(spark, [("a", 0), ("b", 1)], "term string, index int")
+    coef = md.coefficient_table(spark, np.array([[1.0, 2.0], [3.0, 4.0]]), np.array([5.0, 6.0]), ["x", "y"], vocab)
+    assert {tuple(r) for r in coef.collect()} == {("x", "a", 1.0), ("x", "b", 2.0), ("y", "a", 3.0), ("y", "b", 4.0), ("x", None, 5.0), ("y", None, 6.0)}
+    assert [len(x) for x in sent if isinstance(x, pa.Table)] == [4]
