@@ -27,6 +27,8 @@ LINE_ROWS = "line long, doc_id long, line_no long, chars long, pairs_a long, pai
 SEGMENT_ROWS = "line long, key long, own boolean"
 #: A segment is told by one part of it that has at least so many characters.
 LEAST_PART = 10
+#: Fewer pairs of lines than that are compared one after another.
+FEW_PAIRS = 100
 #: A task remembers so many lines at most, about 50 MB, to leave out copies.
 SEEN_LINES = 500_000
 
@@ -78,6 +80,55 @@ def within_edits(a: str, b: str, most: int = 1) -> bool:
     return bool(states[-1] >> (len(b) - len(a) + most) & 1)
 
 
+def _side_by_side(a: list[str], b: list[str], most: int) -> np.ndarray:
+    """``within_edits`` of pairs whose lengths are at most ``most`` apart, one character of all pairs at a time.
+
+    Both lines of a pair get the same ending, which changes no distance, so that all of ``a`` are equally long.
+    """
+    longest = max(map(len, a))
+    codes = lambda texts, size: np.frombuffer("".join(x.ljust(size, "\n") for x in texts).encode("utf-32-le"), np.uint32).reshape(-1, size).T
+    first, second = codes(a, longest).copy(), np.pad(codes(b, longest + most), ((most, 0), (0, 0)))
+    target = np.array([len(y) - len(x) + most for x, y in zip(a, b)], np.uint32)
+    band = np.uint32((1 << (2 * most + 1)) - 1)
+    one = np.uint32(1)
+    states = [np.full(len(a), 1 << most, np.uint32)]
+    for _ in range(most):
+        states.append(states[-1] | states[-1] << one & band)
+    left, found = np.arange(len(a)), np.zeros(len(a), dtype=bool)
+    for i in range(longest):
+        same = np.zeros(len(left), np.uint32)
+        for n, flags in enumerate(np.packbits(second[i : i + 2 * most + 1] == first[i], axis=0, bitorder="little")):
+            same |= flags.astype(np.uint32) << np.uint32(8 * n)
+        new = [states[0] & same]
+        for e in range(1, most + 1):
+            new.append((states[e] & same | states[e - 1] | states[e - 1] >> one | new[-1] << one) & band)
+        states = new
+        if i % 16 == 15:
+            open_ = np.flatnonzero(states[-1])
+            if len(open_) < 0.8 * len(left):
+                left, target, first, second = left[open_], target[open_], first[:, open_], second[:, open_]
+                states = [x[open_] for x in states]
+            if not len(left):
+                return found
+    found[left] = states[-1] >> target & one == 1
+    return found
+
+
+def all_within_edits(a: list[str], b: list[str], most: list[int]) -> np.ndarray:
+    """``within_edits`` of each pair. Many pairs of like length are compared side by side."""
+    sizes, others, edits = np.array([len(x) for x in a], np.int64), np.array([len(y) for y in b], np.int64), np.array(most, np.int64)
+    found = np.zeros(len(a), dtype=bool)
+    rows = np.flatnonzero(np.abs(sizes - others) <= edits)
+    kinds = edits[rows] << 40 | sizes[rows] // 32
+    rows = rows[np.argsort(kinds, kind="stable")]
+    for group in np.split(rows, np.flatnonzero(np.diff(np.sort(kinds))) + 1):
+        if len(group) < FEW_PAIRS or edits[group[0]] > 15:
+            found[group] = [within_edits(a[i], b[i], most[i]) for i in group]
+        else:
+            found[group] = _side_by_side([a[i] for i in group], [b[i] for i in group], most[group[0]])
+    return found
+
+
 class _Lines:
     """The lines of a slice, without those of white space only."""
 
@@ -157,8 +208,8 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = [within_edits(x.as_py(), y.as_py(), most.as_py()) for x, y, most in zip(batch.column("x"), batch.column("y"), batch.column("most"))]
-            yield batch.select(["late"]).filter(pa.array(near, pa.bool_()))
+            near = all_within_edits(*(batch.column(c).to_pylist() for c in ("x", "y", "most")))
+            yield batch.select(["late"]).filter(pa.array(near))
 
     both = pairs.join(texts.select(F.col("first").alias("early"), F.col("text").alias("x")), "early").join(texts.select(F.col("first").alias("late"), F.col("text").alias("y")), "late")
     return materialize(both.select("late", "most", "x", "y").mapInArrow(verify, "late struct<doc_id:long,line_no:long>").distinct(), "linked-lines")

@@ -355,3 +355,21 @@ def test_looked_up_parts_equal_the_tokenizer(name):
     for _ in range(5000):
         text = "".join(r.choice(parts) for _ in range(r.randint(1, 9)))
         assert encoder.encode(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_many_lines_are_compared_side_by_side(monkeypatch):
+    """Edit distances of many invented lines at once agree with those of each pair; only few pairs are left to the slow way."""
+    r = random.Random(5)
+    pairs = []
+    for n in range(1500):
+        line = [r.choice("abcde é😀") for _ in range(r.choice([0, 20, 100, 150]) + r.randrange(4))]
+        copy = list(line)
+        for _ in range(r.randrange(14)):
+            at = r.randrange(len(copy) + 1)
+            copy[at : at + r.randrange(2)] = r.choice(["", "a", "é"])
+        pairs.append(("".join(line), "".join(copy), r.choice([1, 8])))
+    expected = [line_duplicates.within_edits(*p) for p in pairs]
+    alone, one = [], line_duplicates.within_edits
+    monkeypatch.setattr(line_duplicates, "within_edits", lambda *p: alone.append(p) or one(*p))
+    assert line_duplicates.all_within_edits(*map(list, zip(*pairs))).tolist() == expected
+    assert 300 < sum(expected) < 1200 and len(alone) < 500
