@@ -117,6 +117,10 @@ class Slice:
         """A 64-bit hash of each byte span."""
         return span_hashes(self._total, starts, ends)
 
+    def sums(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """What ``hashes`` scrambles: equal for equal spans, and enough to pick one of them by."""
+        return (self._total[ends] - self._total[starts]) * _POWERS.upto(len(self._total))[1][starts]
+
 
 def running_sum(values: np.ndarray) -> np.ndarray:
     """Weighted running sums from which ``span_hashes`` takes the hash of any span."""

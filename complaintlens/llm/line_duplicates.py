@@ -29,6 +29,10 @@ SEGMENT_ROWS = "line long, key long, own boolean"
 LEAST_PART = 10
 #: Fewer pairs of lines than that are compared one after another.
 FEW_PAIRS = 100
+#: Lines of a crowded group are compared in blocks of about so many, two blocks at a time.
+BLOCK_LINES = 500
+#: Columns of letter-pair flags by which lines of crowded groups are told apart.
+CROWD_FLAGS = 8
 #: A task remembers so many lines at most, about 50 MB, to leave out copies.
 SEEN_LINES = 500_000
 
@@ -129,6 +133,13 @@ def all_within_edits(a: list[str], b: list[str], most: list[int]) -> np.ndarray:
     return found
 
 
+def _pair_flags(columns: int) -> list[np.ndarray]:
+    """The flag of every pair of bytes: one bit in one of the columns."""
+    pairs = mix(np.arange(1 << 16, dtype=np.uint64))
+    flags = np.uint64(1) << (pairs >> np.uint64(58))
+    return [np.where(pairs % np.uint64(columns) == n, flags, np.uint64(0)) for n in range(columns)]
+
+
 class _Lines:
     """The lines of a slice, without those of white space only."""
 
@@ -145,15 +156,14 @@ class _Lines:
         self.number = breaks[self.starts] - breaks[part.bounds[self.owner]]
         self.part = part
 
-    def letter_pairs(self) -> list[np.ndarray]:
-        """For each line, 128 flags of which an edit changes four at most: is a letter pair's count odd?"""
-        ends = self.part.data[self.leads[1:] - 1].astype(np.uint64)
-        pairs = mix(ends[:-1] << np.uint64(8) | ends[1:])
-        flags = np.uint64(1) << (pairs >> np.uint64(58))
+    def letter_pairs(self, columns: int = 2) -> list[np.ndarray]:
+        """For each line, 64 flags a column, of which an edit changes four at most: is a letter pair's count odd?"""
+        ends = self.part.data[self.leads[1:] - 1].astype(np.uint16)
+        pairs = ends[:-1] << np.uint16(8) | ends[1:]
         found = []
-        for half in (0, 1):
-            odd = np.where(pairs & np.uint64(1) == half, flags, np.uint64(0))
-            totals = np.concatenate([np.zeros(1, np.uint64), np.bitwise_xor.accumulate(odd)]) if len(odd) else np.zeros(1, np.uint64)
+        for flags in _pair_flags(columns):
+            totals = np.zeros(len(pairs) + 1, np.uint64)
+            np.bitwise_xor.accumulate(flags[pairs], out=totals[1:])
             found.append(totals[self.last - 1] ^ totals[self.first])
         return found
 
@@ -176,7 +186,7 @@ class _Lines:
                 before = min(i, k - i, i * segment)
                 at = np.arange(i * segment - before, i * segment + i + slack + 1)
                 at = self.first[rows, None] + np.minimum(at, size[rows, None] - segment + slack)
-                parts = self.part.hashes(self.leads[at], self.leads[at + segment - slack])
+                parts = self.part.sums(self.leads[at], self.leads[at + segment - slack])
                 keys = mix(np.lib.stride_tricks.sliding_window_view(parts, slack + 1, axis=1).min(axis=2) + np.uint64(n << 8 | i))
                 own = size[rows] < end
                 found.append((rows[own], keys[own, before], np.ones(own.sum(), dtype=bool)))
@@ -215,6 +225,82 @@ def _verified(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return materialize(both.select("late", "most", "x", "y").mapInArrow(verify, "late struct<doc_id:long,line_no:long>").distinct(), "linked-lines")
 
 
+def _with_flags(lines: DataFrame) -> DataFrame:
+    """``lines(first, text)`` with the ``flags`` of their letter pairs, one after another."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch.column("text")):
+                flags = np.stack(_Lines(part).letter_pairs(CROWD_FLAGS), axis=1)
+                yield batch.slice(part.first, len(part)).append_column("flags", pa.array([x.tobytes() for x in flags], pa.binary()))
+
+    return lines.mapInArrow(add, "first struct<doc_id:long,line_no:long>, text string, flags binary")
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], by: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted ``by`` some columns, cut anew so that no group of equal values is split."""
+    rest = None
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        new = np.zeros(max(0, len(batch) - 1), dtype=bool)
+        for c in by:
+            new |= np.diff(batch.column(c).to_numpy()) != 0
+        cut = int(np.flatnonzero(new)[-1]) + 1 if new.any() else 0
+        if cut:
+            yield batch.slice(0, cut)
+        rest = batch.slice(cut)
+    if rest is not None and len(rest):
+        yield rest
+
+
+def _near_in_blocks(rows: DataFrame, chars_per_edit: int, most_edits: int) -> DataFrame:
+    """``late``: the open lines that are near an earlier line of two blocks.
+
+    ``rows(key, left, right, block, own, first, chars, open, text, flags, keys)`` holds the lines of
+    blocks ``left`` and ``right`` of each key's group. Lines that share several keys are compared
+    under the least one only.
+    """
+
+    def pairs(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        get = lambda c: batch.column(c).to_numpy(zero_copy_only=False)
+        key, left, right, block, own, chars, open_ = map(get, ("key", "left", "right", "block", "own", "chars", "open"))
+        flags = np.frombuffer(b"".join(batch.column("flags").to_pylist()), np.uint64).reshape(-1, CROWD_FLAGS)
+        doc, line = (x.to_numpy(zero_copy_only=False) for x in batch.column("first").flatten())
+        place = np.empty(len(key), np.int64)
+        place[np.lexsort((line, doc))] = np.arange(len(key))
+        # The same line can stand in several groups, but only once in each.
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+        cuts = np.flatnonzero((np.diff(key) != 0) | (np.diff(left) != 0) | (np.diff(right) != 0)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(key)]):
+            late, early = start + np.flatnonzero(open_[start:end]), np.arange(start, end)
+            edits = np.clip(np.minimum(chars[late, None], chars[early]) // chars_per_edit, 1, most_edits)
+            near = (place[early] < place[late, None]) & (own[early] | own[late, None]) & (np.abs(chars[early] - chars[late, None]) <= edits)
+            if left[start] != right[start]:
+                near &= block[early] != block[late, None]
+            odd = np.zeros(near.shape, np.int64)
+            for column in flags.T:
+                odd += np.bitwise_count(column[early] ^ column[late, None])
+            x, y = np.nonzero(near & (odd <= 4 * edits))
+            found.append((early[y], late[x], edits[x, y]))
+        early, late, edits = map(np.concatenate, zip(*found))
+        shared: dict[int, dict[int, bool]] = {}
+        for i in np.unique(np.concatenate([early, late])).tolist():
+            shared[i] = {k["key"]: k["own"] for k in batch.column("keys")[i].as_py()}
+        least = [min(k for k, o in shared[i].items() if k in shared[j] and (o or shared[j][k])) for i, j in zip(early.tolist(), late.tolist())]
+        once = np.array(least, np.int64) == key[early]
+        return early[once], late[once], edits[once]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_groups(batches, ["key", "left", "right"]):
+            early, late, edits = pairs(batch)
+            texts = batch.column("text")
+            near = all_within_edits(texts.take(pa.array(early)).to_pylist(), texts.take(pa.array(late)).to_pylist(), edits.tolist())
+            yield pa.RecordBatch.from_arrays([batch.column("first").take(pa.array(np.unique(late[near])))], names=["late"])
+
+    parts = rows.repartition("key", "left", "right").sortWithinPartitions("key", "left", "right")
+    return materialize(parts.mapInArrow(verify, "late struct<doc_id:long,line_no:long>").distinct(), "linked-crowds")
+
+
 def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 10, chars_per_edit: int = 12, most_edits: int = 8) -> DataFrame:
     """``docs`` without lines that are equal to an earlier line or a few edits away from one.
 
@@ -227,7 +313,9 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
     texts stay null, with no lines.
 
     Equal lines are compared as one. Where more than ``crowd`` different lines share a segment, they
-    are compared with the earliest of them first, and only those that differ from it with all.
+    are compared with the earliest of them first, and only those that differ from it with all, block
+    by block. The comparisons in such a group grow with the square of its size; its rows don't,
+    up to ``BLOCK_LINES`` lines, and beyond that each line is sent once for every block.
     """
     rest = docs.select(*[f"`{c}`" for c in docs.columns if c not in ("n_lines", "n_removed", "n_links")])
     classes = length_classes(least_chars, chars_per_edit, most_edits)
@@ -272,11 +360,24 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 20, crowd: int = 1
     near = F.expr(f"abs(a.chars - b.chars) <= {most} AND bit_count(a.pairs_a ^ b.pairs_a) + bit_count(a.pairs_b ^ b.pairs_b) <= 4 * {most}")
     ends = [F.least("a.first", "b.first").alias("early"), F.greatest("a.first", "b.first").alias("late"), F.expr(most).alias("most")]
     crowded = members.where(F.col("n") > crowd)
-    earliest = crowded.groupBy("key").agg(F.min(F.struct("first", *about)).alias("e")).select("key", "e.*")
-    linked = _verified(docs, crowded.alias("a").join(earliest.alias("b"), "key").where(F.col("a.first") != F.col("b.first")).where(near).select(*ends))
-    open_ = members.join(linked.select(F.col("late").alias("first")), "first", "left_anti")
-    pairs = open_.alias("a").join(members.alias("b"), (F.col("a.key") == F.col("b.key")) & F.expr("b.first < a.first AND (a.own OR b.own)") & near).select(*ends)
-    links = linked.union(_verified(docs, pairs))
+    groups = crowded.groupBy("key").agg(F.min(F.struct("first", *about)).alias("e"), F.ceil(F.count("*") / BLOCK_LINES).cast("int").alias("blocks"))
+    linked = _verified(docs, crowded.alias("a").join(groups.select("key", "e.*").alias("b"), "key").where(F.col("a.first") != F.col("b.first")).where(near).select(*ends))
+    done = linked.select(F.col("late").alias("first"), F.lit(False).alias("open"))
+
+    # Texts are fetched for lines only that may be near another one of their group.
+    marked = materialize(crowded.join(done, "first", "left").withColumn("open", F.coalesce("open", F.lit(True))), "crowded-members")
+    partner = F.expr("a.key = b.key AND a.first <> b.first AND (a.own OR b.own) AND if(a.first < b.first, b.open, a.open)") & near
+    known = marked.alias("a").join(marked.alias("b"), partner, "left_semi").groupBy("first").agg(F.first("chars").alias("chars"), F.first("open").alias("open"), F.collect_list(F.struct("key", "own")).alias("keys"))
+    known = materialize(known, "crowded-keys")
+    known = materialize(known.join(_with_flags(_chosen_lines(docs, known.select("first"))), "first"), "crowded-lines")
+    blocks = known.select("*", F.explode("keys").alias("k")).select("*", "k.*").join(groups.select("key", "blocks"), "key").withColumn("block", F.expr("pmod(hash(first), blocks)"))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
+    near_crowds = _near_in_blocks(blocks.select("key", "left", "right", "block", "own", "first", "chars", "open", "text", "flags", "keys"), chars_per_edit, most_edits)
+
+    few = members.where(F.col("n") <= crowd)
+    open_ = few.join(linked.union(near_crowds).select(F.col("late").alias("first")), "first", "left_anti")
+    pairs = open_.alias("a").join(few.alias("b"), (F.col("a.key") == F.col("b.key")) & F.expr("b.first < a.first AND (a.own OR b.own)") & near).select(*ends)
+    links = linked.union(near_crowds).union(_verified(docs, pairs))
     links = links.join(lines.select(F.col("first").alias("late"), "line"), "late").select("line", F.col("late").alias("other"))
 
     doubtful = lines.select("line", "first", "copies").join(links.distinct(), "line", "left").where("copies > 1 OR other IS NOT NULL")

@@ -373,3 +373,19 @@ def test_many_lines_are_compared_side_by_side(monkeypatch):
     monkeypatch.setattr(line_duplicates, "within_edits", lambda *p: alone.append(p) or one(*p))
     assert line_duplicates.all_within_edits(*map(list, zip(*pairs))).tolist() == expected
     assert 300 < sum(expected) < 1200 and len(alone) < 500
+
+
+def test_crowded_lines_are_compared_without_a_row_for_each_pair(spark, monkeypatch):
+    """Invented copies of one line with some words changed: small blocks find what comparing all pairs finds, with few pairs as rows."""
+    r = random.Random(5)
+    word = lambda: "".join(r.choice("abcdefghij") for _ in range(r.choice([2, 5, 6])))
+    line = [word() for _ in range(60)]
+    rows = [(i, " ".join(word() if r.random() < 0.04 else w for w in line)) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts, verified = [], line_duplicates._verified
+    monkeypatch.setattr(line_duplicates, "_verified", lambda d, pairs: counts.append(pairs.distinct().count()) or verified(d, pairs))
+    monkeypatch.setattr(line_duplicates, "BLOCK_LINES", 20, raising=False)
+    got = {x.doc_id: x.n_removed for x in line_duplicates.remove_repeated_lines(docs).collect()}
+    near = lambda i: any(line_duplicates.within_edits(rows[j][1], rows[i][1], 8) for j in range(i))
+    assert got == {i: int(near(i)) for i in range(150)} and 10 < sum(got.values()) < 140
+    assert sum(counts) < 10 * len(rows)
